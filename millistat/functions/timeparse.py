@@ -21,32 +21,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, optional time, optional ignored zone suffix.
+# Date and optional time (group 1), then an optional zone suffix that is dropped.
 ISO_EVENT_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?)"
     r"(?:Z| UTC|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
+# Unicode white space (the White_Space property), trimmed from both ends.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def trim_white(col: Column) -> Column:
     """Strip outer white space of any kind (not only the ASCII space)."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_iso_event_time(col: Column) -> Column:
-    """Parse the ISO shapes described in the module docstring, or null."""
-    text = trim_white(col)
-    date_part = F.regexp_extract(text, ISO_EVENT_TIME, 1)
-    time_part = F.regexp_extract(text, ISO_EVENT_TIME, 2)
-    canonical = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-    )
-    return F.when(date_part != "", canonical.try_cast("timestamp_ntz"))
+    """Parse the ISO shapes described in the module docstring, or null.
+
+    One pattern match keeps the date and time and drops the zone suffix;
+    Spark's cast then checks that the date and time exist.
+    """
+    wall_clock = F.regexp_extract(trim_white(col), ISO_EVENT_TIME, 1)
+    return F.when(wall_clock != "", wall_clock.try_cast("timestamp_ntz"))
 
 
 def parse_with_format(col: Column, fmt: str) -> Column:

@@ -15,8 +15,8 @@ Second report (tokens grammar): daily median per API over observed days;
 year-over-year median with month names; median per day, named frame and
 API; the slowest-days table.  Returns the five slowest days per API.
 
-Sections are written as JSON lines with nulls kept, under one new run
-folder per run.
+Sections are written as parquet (nulls stay nulls) under one new run folder
+per run; ``fmt="json"`` writes JSON lines with null fields kept instead.
 """
 
 from __future__ import annotations
@@ -52,8 +52,11 @@ def _stats(hist: DataFrame, keys, which=("median",)) -> DataFrame:
     return histogram_stats(rollup_histogram(hist, keys), keys, which)
 
 
-def _write(df: DataFrame, run: str, name: str) -> None:
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{run}/{name}")
+def _write(df: DataFrame, run: str, name: str, fmt: str = "parquet") -> None:
+    w = df.write.mode("errorifexists").format(fmt)
+    if fmt == "json":
+        w = w.option("ignoreNullFields", "false")
+    w.save(f"{run}/{name}")
 
 
 def histogram_summary(hist: DataFrame) -> DataFrame:
@@ -83,15 +86,15 @@ def report_a_sections(hist: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_a_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_a_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the first report over ``latency_log``; write its sections; return the summary."""
     hist = log_histogram(read_log_lines(spark, tables_dir), PHRASE)
     run = new_snapshot_path(job_dir(spark, "report_a", tables_dir))
     for name, df in report_a_sections(hist).items():
-        _write(df, run, name)
+        _write(df, run, name, fmt)
     summary = histogram_summary(hist)
-    _write(summary, run, "summary")
-    return spark.read.schema(summary.schema).json(f"{run}/summary")
+    _write(summary, run, "summary", fmt)
+    return spark.read.schema(summary.schema).format(fmt).load(f"{run}/summary")
 
 
 def report_b_sections(hist: DataFrame) -> dict[str, DataFrame]:
@@ -113,15 +116,15 @@ def report_b_sections(hist: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_b_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_b_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the second report over ``latency_log``; write its sections; return the slowest days."""
     hist = log_histogram(read_log_lines(spark, tables_dir), TOKENS)
     run = new_snapshot_path(job_dir(spark, "report_b", tables_dir))
     sections = report_b_sections(hist)
     for name, df in sections.items():
         out = df.orderBy("position") if name == "slowest_days" else df
-        _write(out, run, name)
-    written = spark.read.schema(sections["slowest_days"].schema).json(f"{run}/slowest_days")
+        _write(out, run, name, fmt)
+    written = spark.read.schema(sections["slowest_days"].schema).format(fmt).load(f"{run}/slowest_days")
     return written.select("event_date", "api_type", "max_ms", "day_rank")
 
 

@@ -62,12 +62,27 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by=(), fmt: str = "p
     return path
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
-    """The newest committed snapshot of a table, or ``None`` if it has none."""
+    """The newest committed snapshot of a table, or ``None`` if it has none.
+
+    Partition folders are listed with one listing task per task slot rather
+    than one per folder (a date-partitioned table has thousands).
+    """
     path = latest_snapshot(spark, table_dir)
     if path is None:
         return None
     r = spark.read.format(fmt)
     if schema is not None:
         r = r.schema(schema)
-    return r.load(path)
+    before = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    try:
+        return r.load(path)
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, before)
