@@ -1,10 +1,12 @@
 """Aligned series: one row per series, with values in the order of a shared axis.
 
-Each series gathers its own ``(axis value, statistic)`` pairs into a map and
-reads it along the axis, so missing points become null in place and never
-shift later values.  The axis itself is a scalar subquery: a sorted array
-bounded by the number of distinct days or months, not by the number of
-calls.
+The axis is a scalar subquery: a sorted array bounded by the number of
+distinct days or months, not by the number of calls.  Every series is
+expanded to one row per axis position (work in proportion to the output),
+observed values are attached with a left equi-join, and each series gathers
+its ``(position, value)`` pairs and sorts them.  Missing points become null
+in place and never shift later values, and no step looks values up one by
+one, so the cost stays linear in the axis length.
 """
 
 from __future__ import annotations
@@ -21,32 +23,48 @@ from millistat.operators.catalogue import date_bounds
 FRAMES = 4
 
 
-def _lookup(axis: Column, mapping: Column) -> Column:
-    return F.transform(axis, lambda x: F.try_element_at(mapping, x))
+def _spread(df: DataFrame) -> DataFrame:
+    # A few small rows, spread over all task slots before each is expanded
+    # to the axis (an explicit count, which adaptive execution keeps).
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def expand_and_align(series: DataFrame, series_keys: Sequence[str], axis: Column, axis_column: str,
+                     stats: DataFrame, value_columns: dict[str, str], cast: str | None = "double") -> DataFrame:
+    """Per series row, one aligned array per value column over ``axis``.
+
+    ``series`` has one row per series (its keys); ``stats`` is long, keyed by
+    the series keys and ``axis_column``.
+    """
+    grid = _spread(series.select(*series_keys).withColumn("_axis", axis)).select(
+        *series_keys, F.posexplode("_axis").alias("_pos", axis_column)
+    )
+    vals = [(F.col(c).cast(cast) if cast else F.col(c)).alias(out) for out, c in value_columns.items()]
+    observed = stats.select(*series_keys, axis_column, *vals)
+    joined = grid.join(observed, [*series_keys, axis_column], "left")
+    grouped = joined.groupBy(*series_keys).agg(
+        F.array_sort(F.collect_list(F.struct("_pos", *value_columns))).alias("_e")
+    )
+    return grouped.select(*series_keys, *[F.transform("_e", _field(name)).alias(name) for name in value_columns])
+
+
+def _field(name: str):
+    return lambda e: e[name]
 
 
 def align_series(stats: DataFrame, series_keys: Sequence[str], axis_column: str,
                  value_columns: dict[str, str], label: Callable[[Column], Column],
-                 axis: Column | None = None, cast: str | None = "double") -> DataFrame:
+                 cast: str | None = "double") -> DataFrame:
     """One row per series key with ``labels`` and one aligned array per value column.
 
-    ``stats`` is long: one row per (series key, axis value) with values.
-    ``axis`` defaults to every distinct axis value of ``stats``, ascending.
-    ``value_columns`` maps an output array name to a ``stats`` column.
+    ``stats`` is long: one row per (series key, axis value) with values.  The
+    axis is every distinct axis value of ``stats``, ascending.
     """
-    if axis is None:
-        axis = stats.agg(F.array_sort(F.collect_set(axis_column))).scalar()
-    maps = []
-    for out_name, col in value_columns.items():
-        v = F.col(col).cast(cast) if cast else F.col(col)
-        maps.append(F.map_from_entries(F.collect_list(F.struct(F.col(axis_column), v))).alias(out_name))
-    grouped = stats.groupBy(*series_keys).agg(*maps).withColumn("_axis", axis)
-    a = F.col("_axis")
-    return grouped.select(
-        *series_keys,
-        F.transform(a, label).alias("labels"),
-        *[_lookup(a, F.col(name)).alias(name) for name in value_columns],
-    )
+    axis = stats.agg(F.array_sort(F.collect_set(axis_column))).scalar()
+    labels = stats.agg(F.transform(F.array_sort(F.collect_set(axis_column)), label)).scalar()
+    series = stats.select(*series_keys).distinct()
+    aligned = expand_and_align(series, series_keys, axis, axis_column, stats, value_columns, cast)
+    return aligned.select(*series_keys, labels.alias("labels"), *value_columns)
 
 
 def daily_series(daily: DataFrame, value_columns: dict[str, str]) -> DataFrame:
@@ -59,8 +77,15 @@ def monthly_series(monthly: DataFrame, value_column: str = "median_ms") -> DataF
     return align_series(monthly, ["api_type"], "month_start", {"values": value_column}, month_label)
 
 
+def _lookup(axis: Column, mapping: Column) -> Column:
+    return F.transform(axis, lambda x: F.try_element_at(mapping, x))
+
+
 def yoy_matrix(yoy: DataFrame) -> DataFrame:
-    """Per (API, observed year), a twelve-slot array of monthly medians, January first."""
+    """Per (API, observed year), a twelve-slot array of monthly medians, January first.
+
+    Each row reads at most twelve months from its own small map.
+    """
     grouped = yoy.groupBy("api_type", "year").agg(
         F.map_from_entries(F.collect_list(F.struct("month_num", F.col("median_ms").cast("double")))).alias("m")
     )
@@ -76,19 +101,18 @@ def timeframe_series(medians: DataFrame, labels: list[str] = CLOCK_FRAME_LABELS)
     (an all-null series).
     """
     first, last = date_bounds(medians)
-    axis = F.sequence(first, last)
-    grouped = medians.groupBy("frame_idx", "api_type").agg(
-        F.map_from_entries(F.collect_list(F.struct("event_date", F.col("median_ms").cast("double")))).alias("m")
-    )
+    day_labels = medians.agg(
+        F.transform(F.sequence(F.min("event_date"), F.max("event_date")), day_label)
+    ).scalar()
     cells = medians.select("api_type").distinct().select(
         "api_type", F.explode(F.sequence(F.lit(0), F.lit(FRAMES - 1))).alias("frame_idx")
     )
-    joined = cells.join(grouped, ["frame_idx", "api_type"], "left").withColumn("_axis", axis)
-    a = F.col("_axis")
-    return joined.select(
+    aligned = expand_and_align(cells, ["frame_idx", "api_type"], F.sequence(first, last), "event_date",
+                               medians, {"values": "median_ms"})
+    return aligned.select(
         "frame_idx",
         frame_label("frame_idx", labels).alias("timeframe"),
         "api_type",
-        F.transform(a, day_label).alias("labels"),
-        _lookup(a, F.coalesce(F.col("m"), F.create_map().cast("map<date,double>"))).alias("values"),
+        day_labels.alias("labels"),
+        "values",
     )
