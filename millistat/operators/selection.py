@@ -9,7 +9,10 @@ Answering many requests at once uses only equi-joins:
 
 * Days strictly inside a request's range keep *all* that day's calls, so
   they are answered from a request-independent pre-aggregate keyed by
-  (day, API, ...) that is computed once for all requests.
+  (day, API, ...) that is computed once for all requests.  The join key
+  includes the calendar month, and each request lists the months its range
+  covers (within the data's span), so a pre-aggregate row meets only the
+  requests that can keep it.
 * Only the (at most two) boundary days of a request need raw calls, and the
   join key includes that day, so no other call is ever paired with the
   request.
@@ -52,7 +55,7 @@ def select_apis(df: DataFrame, include: Sequence[str] | None = None,
     """Keep rows whose ``api_type`` is included (``None``: all) and not excluded."""
     cond = F.lit(True)
     if include is not None:
-        cond = cond & F.col("api_type").isin(list(include)) if include else F.lit(False)
+        cond = cond & (F.col("api_type").isin(list(include)) if include else F.lit(False))
     if exclude:
         cond = cond & ~F.col("api_type").isin(list(exclude))
     return df.where(cond)
@@ -113,9 +116,17 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     inside = (start_day.isNull() | (F.col("event_date") > start_day)) & (
         end_day.isNull() | (F.col("event_date") < end_day)
     )
+    first = pre.agg(F.min("event_date")).scalar()
+    last = pre.agg(F.max("event_date")).scalar()
+    lo = F.trunc(F.greatest(F.coalesce(start_day, first), first), "month")
+    hi = F.trunc(F.least(F.coalesce(end_day, last), last), "month")
+    # At most (requests x months of the data's span) rows; Spark decides on
+    # broadcasting it from its measured size at run time.
+    req_m = req_k.withColumn("_month", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))))
     interior = (
         pre.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
-        .join(req_k, ["k", *match])
+        .withColumn("_month", F.trunc("event_date", "month"))
+        .join(req_m, ["k", "_month", *match])
         .where(is_selected(F.col("api_type"), exclude=F.col("exclude_apis")) & inside)
         .select(*out_cols, *measure_cols)
     )
