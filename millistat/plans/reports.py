@@ -21,6 +21,8 @@ per run; ``fmt="json"`` writes JSON lines with null fields kept instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,13 @@ def _write(df: DataFrame, run: str, name: str, fmt: str = "parquet") -> None:
     w.save(f"{run}/{name}")
 
 
+def _write_all(sections: dict[str, DataFrame], run: str, fmt: str) -> None:
+    """Write sections concurrently: each is a small job over the same checkpointed histogram."""
+    with ThreadPoolExecutor(max_workers=max(1, len(sections))) as pool:
+        for f in [pool.submit(_write, df, run, name, fmt) for name, df in sections.items()]:
+            f.result()
+
+
 def histogram_summary(hist: DataFrame) -> DataFrame:
     s = hist.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("records"),
@@ -90,10 +99,8 @@ def report_a_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
     """Run the first report over ``latency_log``; write its sections; return the summary."""
     hist = log_histogram(read_log_lines(spark, tables_dir), PHRASE)
     run = new_snapshot_path(job_dir(spark, "report_a", tables_dir))
-    for name, df in report_a_sections(hist).items():
-        _write(df, run, name, fmt)
     summary = histogram_summary(hist)
-    _write(summary, run, "summary", fmt)
+    _write_all({**report_a_sections(hist), "summary": summary}, run, fmt)
     return spark.read.schema(summary.schema).format(fmt).load(f"{run}/summary")
 
 
@@ -121,9 +128,8 @@ def report_b_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
     hist = log_histogram(read_log_lines(spark, tables_dir), TOKENS)
     run = new_snapshot_path(job_dir(spark, "report_b", tables_dir))
     sections = report_b_sections(hist)
-    for name, df in sections.items():
-        out = df.orderBy("position") if name == "slowest_days" else df
-        _write(out, run, name, fmt)
+    ordered = {name: df.orderBy("position") if name == "slowest_days" else df for name, df in sections.items()}
+    _write_all(ordered, run, fmt)
     written = spark.read.schema(sections["slowest_days"].schema).format(fmt).load(f"{run}/slowest_days")
     return written.select("event_date", "api_type", "max_ms", "day_rank")
 

@@ -1,4 +1,4 @@
-"""Reference statements of the jobs' results in DuckDB SQL.
+"""The jobs' results stated in DuckDB SQL.
 
 Each constant states, as plain brute-force SQL over the tables registered
 as views under their own names, what one job returns.  The tests run both

@@ -28,7 +28,7 @@ VARIANTS = [
 
 
 def _python_records(text):
-    """Reference reading with Python's csv module: header bound by trimmed name."""
+    """Expected records, read with Python's csv module: header bound by trimmed name."""
     rows = [r for r in csv.reader(io.StringIO(text.lstrip("﻿"), newline="")) if r]
     header = [h.strip() for h in rows[0]]
     out = []
