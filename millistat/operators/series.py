@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millistat.functions.calendar import CLOCK_FRAME_LABELS, frame_label, month_label
 from millistat.functions.labels import day_label
 from millistat.operators.catalogue import date_bounds
+from millistat.session import materialize
 
 FRAMES = 4
 
@@ -60,6 +61,7 @@ def align_series(stats: DataFrame, series_keys: Sequence[str], axis_column: str,
     ``stats`` is long: one row per (series key, axis value) with values.  The
     axis is every distinct axis value of ``stats``, ascending.
     """
+    stats = materialize(stats.select(*series_keys, axis_column, *value_columns.values()))
     axis = stats.agg(F.array_sort(F.collect_set(axis_column))).scalar()
     labels = stats.agg(F.transform(F.array_sort(F.collect_set(axis_column)), label)).scalar()
     series = stats.select(*series_keys).distinct()
@@ -100,6 +102,7 @@ def timeframe_series(medians: DataFrame, labels: list[str] = CLOCK_FRAME_LABELS)
     Every API gets all four frames, including frames where it has no call
     (an all-null series).
     """
+    medians = materialize(medians.select("event_date", "frame_idx", "api_type", "median_ms"))
     first, last = date_bounds(medians)
     day_labels = medians.agg(
         F.transform(F.sequence(F.min("event_date"), F.max("event_date")), day_label)

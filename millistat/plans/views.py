@@ -11,6 +11,7 @@ from millistat.operators.catalogue import api_catalogue
 from millistat.operators.pivot import to_wide
 from millistat.operators.stats import histogram_stats, latency_histogram, rollup_histogram
 from millistat.plans.latency import in_window
+from millistat.session import materialize
 from millistat.sources.tables import read_feed_calls
 
 # Default reporting window for the gap-filled time-frame views: whole months
@@ -97,7 +98,7 @@ def report_document(calls: DataFrame) -> DataFrame:
     one JSON object with nulls kept.  Every section is rolled up from one
     value histogram of the calls.
     """
-    hist = latency_histogram(with_calendar(calls), ["event_date", "frame_idx", "api_type"])
+    hist = materialize(latency_histogram(with_calendar(calls), ["event_date", "frame_idx", "api_type"]))
     hist = hist.withColumn("month_start", F.trunc("event_date", "month")).withColumn(
         "year", F.year("event_date")
     ).withColumn("month_num", F.month("event_date"))

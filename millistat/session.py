@@ -91,3 +91,16 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{tag}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the reliable checkpoint folder and return it.
+
+    Used for small intermediate results (observed statistics per day, frame
+    and API) that a plan reads several times, such as its bounds, its keys
+    and its values.  Without this, every use would repeat the scan and
+    shuffles of the raw calls.  The checkpoint also cuts the lineage, so a
+    lost executor does not force that work again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

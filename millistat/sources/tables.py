@@ -48,12 +48,12 @@ def feed_calls(service_calls: DataFrame, where=None) -> DataFrame:
     """Valid calls of the structured feed, one row per call id.
 
     A row is a call when ``event_ts``, ``api_type`` and ``millis`` are all
-    non-null.  Rows sharing a ``call_id`` are redeliveries that repeat the
-    whole row, so de-duplicating whole rows keeps one row per call.  That is
-    a code-generated hash aggregate: copies collapse map-side before the
-    shuffle, even when one call is repeated very many times.
+    non-null.  Rows sharing a ``call_id`` are redeliveries of one call.  The
+    de-duplication is keyed by the id alone (cheaper to hash and shuffle than
+    whole rows) and aggregates map-side first, so copies collapse before the
+    shuffle even when one call is repeated very many times.
     """
-    return valid_feed_rows(service_calls, where).distinct()
+    return valid_feed_rows(service_calls, where).dropDuplicates(["call_id"])
 
 
 def read_feed_calls(spark: SparkSession, folder: str, where=None) -> DataFrame:

@@ -158,7 +158,7 @@ def test_properties_on_real_table(spark, sf001):
     daily = daily_stats(calls)
     assert daily.where("not (min_ms <= median_ms and median_ms <= max_ms)").count() == 0
     shuffled = daily_stats(calls.repartition(3).orderBy(F.rand(7)))
-    assert daily.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(daily).count() == 0
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, shuffled.collect()))
     monthly = latency_stats(with_calendar(calls), ["month_start", "api_type"], ["median"])
     yoy = grids.yoy_medians(calls).select(
         F.make_date("year", "month_num", F.lit(1)).alias("month_start"), "api_type", "median_ms")
