@@ -1,6 +1,9 @@
 """Plan shape: native expressions only, pruned scans, and the expected exchanges."""
 
+from millistat.operators import grids
 from millistat.plans import latency, requests, views
+from millistat.plans.latency import in_window
+from millistat.sources.tables import read_feed_calls
 
 
 def _plan(df):
@@ -21,7 +24,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_window_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(views.timeframe_grid(spark, sf001))
+    # The grid checkpoints its observed medians before gap-filling, so the
+    # scan shows in the plan of those medians.
+    calls = read_feed_calls(spark, sf001, in_window(*views.DEFAULT_WINDOW))
+    plan = _plan(grids.timeframe_medians(calls))
     assert "PushedFilters: [IsNotNull(event_ts), IsNotNull(api_type), IsNotNull(millis), GreaterThanOrEqual(event_ts" in plan
 
 

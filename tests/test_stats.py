@@ -162,4 +162,5 @@ def test_properties_on_real_table(spark, sf001):
     monthly = latency_stats(with_calendar(calls), ["month_start", "api_type"], ["median"])
     yoy = grids.yoy_medians(calls).select(
         F.make_date("year", "month_num", F.lit(1)).alias("month_start"), "api_type", "median_ms")
-    assert monthly.exceptAll(yoy).count() == 0
+    assert sorted(map(tuple, monthly.select("month_start", "api_type", "median_ms").collect())) == \
+        sorted(map(tuple, yoy.collect()))
