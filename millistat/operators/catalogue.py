@@ -64,10 +64,15 @@ def summary_labels(s: DataFrame) -> DataFrame:
 
 
 def date_bounds(days: DataFrame, column: str = "event_date"):
-    """``(first, last)`` as scalar-subquery columns over ``days``."""
-    first = days.agg(F.min(column)).scalar()
-    last = days.agg(F.max(column)).scalar()
-    return first, last
+    """``(first, last)`` of ``days`` as literal date columns (null when empty).
+
+    One small job computes both; a plan that uses the bounds several times
+    then carries constants instead of a scalar subquery per use, each of
+    which would recompute ``days`` from its sources.  Callers pass a
+    checkpointed or otherwise cheap ``days``.
+    """
+    row = days.agg(F.min(column).alias("first"), F.max(column).alias("last")).first()
+    return F.lit(row["first"]).cast("date"), F.lit(row["last"]).cast("date")
 
 
 def date_spine(calls: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millistat.operators.catalogue import date_bounds
 from millistat.operators.joins import broadcast_if_small
+from millistat.session import materialize
 
 REQUEST_COLUMNS = ("request_id", "include_apis", "exclude_apis", "range_start", "range_end")
 
@@ -116,8 +118,11 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     inside = (start_day.isNull() | (F.col("event_date") > start_day)) & (
         end_day.isNull() | (F.col("event_date") < end_day)
     )
-    first = pre.agg(F.min("event_date")).scalar()
-    last = pre.agg(F.max("event_date")).scalar()
+    # The pre-aggregate is read by the join and for the data's first and
+    # last day; it is checkpointed once so neither repeats the scan and
+    # de-duplication of the calls.
+    pre = materialize(pre)
+    first, last = date_bounds(pre)
     lo = F.trunc(F.greatest(F.coalesce(start_day, first), first), "month")
     hi = F.trunc(F.least(F.coalesce(end_day, last), last), "month")
     # At most (requests x months of the data's span) rows; Spark decides on
