@@ -131,6 +131,13 @@ def report_document(calls: DataFrame) -> DataFrame:
     )
 
 
-def report_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nested first-report document over the call feed."""
-    return report_document(read_feed_calls(spark, tables_dir))
+def report_document_job(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_WINDOW[0],
+                        end: str | None = DEFAULT_WINDOW[1]) -> DataFrame:
+    """The nested first-report document over the call feed within a reporting window.
+
+    The time-frame section spans every day from the first call to the last,
+    so one stray clock value decades away would make every API's row carry
+    tens of thousands of slots.  The window is the one the other gap-filled
+    views use; pass ``None`` bounds for the whole history.
+    """
+    return report_document(read_feed_calls(spark, tables_dir, in_window(start, end)))
