@@ -74,9 +74,15 @@ def daily_series(daily: DataFrame, value_columns: dict[str, str]) -> DataFrame:
     return align_series(daily, ["api_type"], "event_date", value_columns, day_label)
 
 
-def monthly_series(monthly: DataFrame, value_column: str = "median_ms") -> DataFrame:
-    """Per API, values on every month holding a call, in time order, labelled ``Jan 2024``."""
-    return align_series(monthly, ["api_type"], "month_start", {"values": value_column}, month_label)
+def monthly_series(monthly: DataFrame, value_columns: str | dict[str, str] = "median_ms") -> DataFrame:
+    """Per API, values on every month holding a call, in time order, labelled ``Jan 2024``.
+
+    ``value_columns`` is one statistic column (output ``values``) or a map
+    from output array name to statistic column.
+    """
+    if isinstance(value_columns, str):
+        value_columns = {"values": value_columns}
+    return align_series(monthly, ["api_type"], "month_start", value_columns, month_label)
 
 
 def _lookup(axis: Column, mapping: Column) -> Column:

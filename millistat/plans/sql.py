@@ -91,6 +91,29 @@ SELECT CAST(date_trunc('month', event_ts) AS DATE) AS month_start, api_type,
 FROM ({VALID_CALLS}) c GROUP BY 1, 2
 """
 
+def _aligned(grain: str, label_format: str, values: dict[str, str]) -> str:
+    """Per API, one list per statistic over every bucket holding any call, nulls in place."""
+    cols = ", ".join(f"{expr} AS {name}" for name, expr in values.items())
+    lists = ", ".join(f"list(CAST(s.{name} AS DOUBLE) ORDER BY x.bucket) AS {name}" for name in values)
+    return f"""
+WITH s AS (
+  SELECT CAST(date_trunc('{grain}', event_ts) AS DATE) AS bucket, api_type, {cols}
+  FROM ({VALID_CALLS}) c GROUP BY 1, 2
+),
+x AS (SELECT DISTINCT bucket FROM s),
+a AS (SELECT DISTINCT api_type FROM s)
+SELECT a.api_type, list(strftime(x.bucket, '{label_format}') ORDER BY x.bucket) AS labels, {lists}
+FROM a CROSS JOIN x LEFT JOIN s ON s.api_type = a.api_type AND s.bucket = x.bucket
+GROUP BY a.api_type
+"""
+
+
+DAILY_ALIGNED_SERIES_SQL = _aligned("day", "%Y-%m-%d", {"values": "quantile_cont(millis, 0.5)"})
+DAILY_EXTREME_SERIES_SQL = _aligned("day", "%Y-%m-%d", {"min_values": "min(millis)", "max_values": "max(millis)"})
+MONTHLY_ALIGNED_SERIES_SQL = _aligned("month", "%b %Y", {"values": "quantile_cont(millis, 0.5)"})
+MONTHLY_EXTREME_SERIES_SQL = _aligned("month", "%b %Y", {"min_values": "min(millis)", "max_values": "max(millis)"})
+
+
 YOY_MEDIAN_SQL = f"""
 SELECT api_type, CAST(year(event_ts) AS INTEGER) AS year, CAST(month(event_ts) AS INTEGER) AS month_num,
        monthname(event_ts) AS month_name, quantile_cont(millis, 0.5) AS median_ms

@@ -73,6 +73,19 @@ def monthly_aligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.monthly_series(monthly)
 
 
+def monthly_extreme_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly minimum and maximum series per API on the months holding any call.
+
+    The monthly twin of the daily extremes; extremes ignore repeated copies
+    of a call, so the feed is read without de-duplication.
+    """
+    from millistat.sources.tables import read_feed_rows
+
+    monthly = grids.latency_stats(with_calendar(read_feed_rows(spark, tables_dir)),
+                                  ["month_start", "api_type"], ["min", "max"])
+    return series.monthly_series(monthly, {"min_values": "min_ms", "max_values": "max_ms"})
+
+
 def daily_pivot(spark: SparkSession, tables_dir: str, stat: str = "median") -> DataFrame:
     """One daily statistic as a wide table: a row per observed day, a column per API."""
     daily = _daily(read_feed_calls(spark, tables_dir), (stat,))

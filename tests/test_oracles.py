@@ -21,6 +21,10 @@ CASES = [
     (latency.calendar_columns, sql.CALENDAR_COLUMNS_SQL),
     (views.yoy_grid_observed, sql.YOY_GRID_OBSERVED_SQL),
     (views.yoy_grid_all_years, sql.YOY_GRID_ALL_YEARS_SQL),
+    (views.daily_aligned_series, sql.DAILY_ALIGNED_SERIES_SQL),
+    (views.daily_extreme_series, sql.DAILY_EXTREME_SERIES_SQL),
+    (views.monthly_aligned_series, sql.MONTHLY_ALIGNED_SERIES_SQL),
+    (views.monthly_extreme_series, sql.MONTHLY_EXTREME_SERIES_SQL),
     (requests.frame_assignment, sql.FRAME_ASSIGNMENT_SQL),
     (requests.custom_frame_medians, sql.CUSTOM_FRAME_MEDIANS_SQL),
     (requests.request_selection_counts, sql.REQUEST_SELECTION_COUNTS_SQL),
