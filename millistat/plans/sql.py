@@ -315,3 +315,34 @@ SELECT event_date, api_type, max_ms, day_rank FROM (
         FROM ({TOKENS_CALLS_TABLE_SQL}) c GROUP BY 1, 2) d) r
 WHERE day_rank <= 5
 """
+
+
+YOY_MATRIX_SQL = f"""
+WITH m AS ({_YOY}), p AS (SELECT DISTINCT api_type, year FROM m),
+g AS (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS month_num)
+SELECT p.api_type, p.year, list(m.median_ms ORDER BY g.month_num) AS months
+FROM p CROSS JOIN g
+LEFT JOIN m ON m.api_type = p.api_type AND m.year = p.year AND m.month_num = g.month_num
+GROUP BY p.api_type, p.year
+"""
+
+TIMEFRAME_SERIES_SQL = f"""
+SELECT frame_idx, timeframe, api_type,
+       list(strftime(event_date, '%Y-%m-%d') ORDER BY event_date) AS labels,
+       list(median_ms ORDER BY event_date) AS "values"
+FROM ({TIMEFRAME_GRID_SQL}) g
+GROUP BY frame_idx, timeframe, api_type
+"""
+
+# Twice the median is a whole number, so half-up rounding to hundredths of a
+# second is integer arithmetic on it.
+_CENTS = "((CAST(2 * median_ms AS BIGINT) + 10) // 20)"
+DURATION_LABELS_SQL = f"""
+SELECT event_date, api_type, median_ms,
+       CASE WHEN median_ms IS NULL THEN 'N/A'
+            WHEN median_ms < 1000 THEN
+                 (CASE WHEN median_ms = floor(median_ms) THEN CAST(CAST(median_ms AS BIGINT) AS VARCHAR)
+                       ELSE CAST(median_ms AS VARCHAR) END) || 'ms'
+            ELSE printf('%d.%02ds', {_CENTS} // 100, {_CENTS} % 100) END AS median_label
+FROM ({DAILY_LATENCY_STATS_SQL}) d
+"""

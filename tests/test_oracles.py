@@ -22,6 +22,9 @@ CASES = [
     (views.yoy_grid_observed, sql.YOY_GRID_OBSERVED_SQL),
     (views.yoy_grid_all_years, sql.YOY_GRID_ALL_YEARS_SQL),
     (views.daily_aligned_series, sql.DAILY_ALIGNED_SERIES_SQL),
+    (views.yoy_matrix, sql.YOY_MATRIX_SQL),
+    (views.timeframe_series, sql.TIMEFRAME_SERIES_SQL),
+    (latency.duration_labels, sql.DURATION_LABELS_SQL),
     (views.daily_extreme_series, sql.DAILY_EXTREME_SERIES_SQL),
     (views.monthly_aligned_series, sql.MONTHLY_ALIGNED_SERIES_SQL),
     (views.monthly_extreme_series, sql.MONTHLY_EXTREME_SERIES_SQL),
