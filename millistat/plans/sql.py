@@ -272,6 +272,20 @@ SELECT request_id, CAST(event_ts AS DATE) AS event_date, api_type, quantile_cont
 FROM ({_KEPT}) k GROUP BY 1, 2, 3
 """
 
+SAVED_REQUEST_YOY_GRID_SQL = f"""
+WITH m AS (
+  SELECT request_id, api_type, CAST(year(event_ts) AS INTEGER) AS year,
+         CAST(month(event_ts) AS INTEGER) AS month_num, quantile_cont(millis, 0.5) AS median_ms
+  FROM ({_KEPT}) k GROUP BY 1, 2, 3, 4
+),
+p AS (SELECT DISTINCT request_id, api_type, year FROM m),
+g AS (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS month_num)
+SELECT p.request_id, p.api_type, p.year, g.month_num, m.median_ms
+FROM p CROSS JOIN g
+LEFT JOIN m ON m.request_id = p.request_id AND m.api_type = p.api_type AND m.year = p.year
+           AND m.month_num = g.month_num
+"""
+
 SAVED_REQUEST_SLOWEST_DAYS_SQL = f"""
 SELECT request_id, api_type, day_rank, event_date, max_ms FROM (
   SELECT request_id, api_type, event_date, max_ms, top_k,

@@ -33,6 +33,7 @@ CASES = [
     (requests.request_selection_counts, sql.REQUEST_SELECTION_COUNTS_SQL),
     (requests.saved_request_daily_medians, sql.SAVED_REQUEST_DAILY_MEDIANS_SQL),
     (requests.saved_request_slowest_days, sql.SAVED_REQUEST_SLOWEST_DAYS_SQL),
+    (requests.saved_request_yoy_grid, sql.SAVED_REQUEST_YOY_GRID_SQL),
     (requests.saved_request_frame_medians, sql.SAVED_REQUEST_FRAME_MEDIANS_SQL),
     (ingest.tokens_calls_table, sql.TOKENS_CALLS_TABLE_SQL),
     (ingest.event_time_parse, sql.EVENT_TIME_PARSE_SQL),
