@@ -1,52 +1,72 @@
 """Aligned series: one row per series, with values in the order of a shared axis.
 
-The axis is a scalar subquery: a sorted array bounded by the number of
-distinct days or months, not by the number of calls.  Every series is
-expanded to one row per axis position (work in proportion to the output),
-observed values are attached with a left equi-join, and each series gathers
-its ``(position, value)`` pairs and sorts them.  Missing points become null
-in place and never shift later values, and no step looks values up one by
-one, so the cost stays linear in the axis length.
+The axis is a sorted array bounded by the number of distinct days or
+months, not by the number of calls.  Observed values find their axis
+position through an equi-join with a broadcast index of the axis; each
+value then carries the nulls up to the next observed position of its
+series, and each series gathers and flattens these chunks in order.
+Missing points become null in place and never shift later values, only
+observed rows are shuffled, and no step looks values up one by one, so the
+cost stays linear in the axis length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millistat.functions.calendar import CLOCK_FRAME_LABELS, frame_label, month_label
 from millistat.functions.labels import day_label
 from millistat.operators.catalogue import date_bounds
+from millistat.operators.joins import broadcast_if_small
 from millistat.session import materialize
 
 FRAMES = 4
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    # A few small rows, spread over all task slots before each is expanded
-    # to the axis (an explicit count, which adaptive execution keeps).
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def expand_and_align(series: DataFrame, series_keys: Sequence[str], axis: Column, axis_column: str,
                      stats: DataFrame, value_columns: dict[str, str], cast: str | None = "double") -> DataFrame:
     """Per series row, one aligned array per value column over ``axis``.
 
     ``series`` has one row per series (its keys); ``stats`` is long, keyed by
-    the series keys and ``axis_column``.
+    the series keys and ``axis_column``.  ``axis`` is an array column whose
+    length is bounded by the calendar (distinct days or months).
+
+    Empty slots are never materialised as rows.  Each observed value learns
+    its position from a broadcast index of the axis, then becomes a chunk:
+    itself followed by nulls up to the next observed position of its series
+    (the first chunk also carries the nulls before it).  The chunks of a
+    series are gathered in position order and flattened, so only observed
+    rows are shuffled, once; a series without any value gets all nulls.
     """
-    grid = _spread(series.select(*series_keys).withColumn("_axis", axis)).select(
-        *series_keys, F.posexplode("_axis").alias("_pos", axis_column)
-    )
+    spark = stats.sparkSession
+    index = broadcast_if_small(spark.range(1).select(F.posexplode(axis).alias("_pos", axis_column)))
+    length = F.size(axis)
     vals = [(F.col(c).cast(cast) if cast else F.col(c)).alias(out) for out, c in value_columns.items()]
-    observed = stats.select(*series_keys, axis_column, *vals)
-    joined = grid.join(observed, [*series_keys, axis_column], "left")
-    grouped = joined.groupBy(*series_keys).agg(
+    observed = stats.join(index, axis_column).select(*series_keys, "_pos", *vals)
+    in_series = Window.partitionBy(*series_keys).orderBy("_pos")
+    lead_gap = F.coalesce(F.lag("_pos").over(in_series).isNull().cast("int") * F.col("_pos"), F.lit(0))
+    tail_gap = F.coalesce(F.lead("_pos").over(in_series), length) - F.col("_pos") - 1
+    null_type = cast or "double"
+
+    def gap(k: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast(null_type), k)
+
+    def chunk(name: str) -> Column:
+        return F.concat(gap(lead_gap), F.array(F.col(name)), gap(tail_gap)).alias(name)
+
+    chunks = observed.select(*series_keys, "_pos", *[chunk(name) for name in value_columns])
+    grouped = chunks.groupBy(*series_keys).agg(
         F.array_sort(F.collect_list(F.struct("_pos", *value_columns))).alias("_e")
     )
-    return grouped.select(*series_keys, *[F.transform("_e", _field(name)).alias(name) for name in value_columns])
+    aligned = grouped.select(*series_keys, *[F.flatten(F.transform("_e", _field(name))).alias(name)
+                                             for name in value_columns])
+    empty = gap(length)
+    return series.select(*series_keys).join(aligned, list(series_keys), "left").select(
+        *series_keys, *[F.coalesce(F.col(name), empty).alias(name) for name in value_columns]
+    )
 
 
 def _field(name: str):
