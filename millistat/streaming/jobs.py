@@ -150,25 +150,30 @@ def slowest_days(spark: SparkSession, source: str, folder: str, k: int = 5, trig
 # Jobs over a folder of tables: the stream source is the named table.
 
 def streaming_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``latency_log`` into the typed calls table (phrase grammar), resuming from its checkpoint."""
     src = table_path(tables_dir, "latency_log")
     return log_ingest(spark, src, job_dir(spark, "stream_log_ingest", src))
 
 
 def streaming_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep daily median, minimum and maximum per API current while ``latency_log`` lines arrive."""
     src = table_path(tables_dir, "latency_log")
     return daily_stats(spark, src, job_dir(spark, "stream_daily_stats", src))
 
 
 def streaming_csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the calls of each ``raw_csv_files`` file once, as files arrive."""
     src = table_path(tables_dir, "raw_csv_files")
     return csv_file_ingest(spark, src, job_dir(spark, "stream_csv_ingest", src))
 
 
 def streaming_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge ``service_calls`` into the calls table continuously, one row per call id."""
     src = table_path(tables_dir, "service_calls")
     return feed_upsert(spark, src, job_dir(spark, "stream_feed_upsert", src))
 
 
 def streaming_slowest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each API's five slowest days current as ``service_calls`` records arrive."""
     src = table_path(tables_dir, "service_calls")
     return slowest_days(spark, src, job_dir(spark, "stream_slowest_days", src))
