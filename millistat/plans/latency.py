@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millistat.functions.calendar import with_calendar
+from millistat.functions.calendar import month_name, with_calendar
 from millistat.functions.labels import duration_label
 from millistat.operators import catalogue, grids, topk
 from millistat.operators.stats import latency_stats
@@ -50,8 +50,6 @@ def monthly_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yoy_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median per API, year and month number, with the English month name."""
     yoy = grids.yoy_medians(read_feed_calls(spark, tables_dir))
-    from millistat.functions.calendar import month_name
-
     return yoy.select(
         "api_type", "year", "month_num", month_name("month_num").alias("month_name"), "median_ms"
     )
