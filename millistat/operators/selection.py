@@ -95,7 +95,7 @@ Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
                 keys: Sequence[str] = (), match: Sequence[str] = (),
-                carry: Sequence[str] = ()) -> DataFrame:
+                carry: Sequence[str] = (), dedup_by: str | None = None) -> DataFrame:
     """Measures per (request, day, API, keys) over the calls each request keeps.
 
     ``calls`` has ``event_ts``, ``api_type``, ``millis`` and the ``keys`` and
@@ -105,13 +105,20 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     raw calls; it runs once on all calls for the inside days and once on the
     boundary-day calls.  Output: ``request_id, *carry, event_date,
     api_type, *keys`` and the measure columns.
+
+    With ``dedup_by``, ``calls`` may hold copies of a call (rows equal in
+    that column, and then in every column) and each call counts once.  The
+    whole feed is de-duplicated once, for the pre-aggregate; the boundary
+    days are first cut from the raw rows (copies share their day) and only
+    that small remainder is de-duplicated again.
     """
     calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
     req = requests.select(*REQUEST_COLUMNS, *match, *carry)
     req_k = broadcast_if_small(req.withColumn("k", F.explode(_request_keys(F.col("include_apis")))))
     out_cols = ["request_id", *carry, "event_date", "api_type", *keys]
 
-    pre = measure(calls, ["event_date", "api_type", *match, *keys])
+    distinct_calls = calls.dropDuplicates([dedup_by]) if dedup_by else calls
+    pre = measure(distinct_calls, ["event_date", "api_type", *match, *keys])
     measure_cols = [c for c in pre.columns if c not in {"event_date", "api_type", *match, *keys}]
     start_day = F.col("range_start").cast("date")
     end_day = F.col("range_end").cast("date")
@@ -138,8 +145,12 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
 
     bounds = F.array_distinct(F.filter(F.array(start_day, end_day), lambda d: d.isNotNull()))
     req_b = broadcast_if_small(req_k.withColumn("event_date", F.explode(bounds)))
+    edge_rows = calls
+    if dedup_by:
+        days = broadcast_if_small(req_b.select("event_date").distinct())
+        edge_rows = calls.join(days, "event_date", "left_semi").dropDuplicates([dedup_by])
     edge_calls = (
-        calls.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
+        edge_rows.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
         .join(req_b, ["k", "event_date", *match])
         .where(
             is_selected(F.col("api_type"), exclude=F.col("exclude_apis"))
