@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millistat.operators.catalogue import date_bounds
-from millistat.operators.joins import broadcast_if_small
+from millistat.operators.joins import broadcast_if_small, fits_broadcast
 from millistat.session import materialize
 
 REQUEST_COLUMNS = ("request_id", "include_apis", "exclude_apis", "range_start", "range_end")
@@ -144,11 +144,16 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     )
 
     bounds = F.array_distinct(F.filter(F.array(start_day, end_day), lambda d: d.isNotNull()))
-    req_b = broadcast_if_small(req_k.withColumn("event_date", F.explode(bounds)))
+    edges = req_k.withColumn("event_date", F.explode(bounds))
+    small = fits_broadcast(edges)
+    req_b = F.broadcast(edges) if small else edges
     edge_rows = calls
     if dedup_by:
-        days = broadcast_if_small(req_b.select("event_date").distinct())
-        edge_rows = calls.join(days, "event_date", "left_semi").dropDuplicates([dedup_by])
+        # A projection of the checked request rows; a semi-join needs no
+        # distinct days on its build side.
+        days = edges.select("event_date")
+        edge_rows = calls.join(F.broadcast(days) if small else days, "event_date", "left_semi")
+        edge_rows = edge_rows.dropDuplicates([dedup_by])
     edge_calls = (
         edge_rows.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
         .join(req_b, ["k", "event_date", *match])
