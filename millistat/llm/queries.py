@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
 
 
@@ -11,6 +15,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the largest id that has the same text (A-Z in any case)."""
     return exact_duplicates(_documents(spark, tables_dir))
@@ -25,3 +34,13 @@ select doc_id, max(doc_id) over g as keep_id, count(*) over g as group_size,
        doc_id = max(doc_id) over g as kept, text_sha256
 from d window g as (partition by text_sha256)
 """
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE round trip of every document: token count, digest of the ids, digest of the decoded text."""
+    file = _vocabulary("byte_bpe_50k.json")
+    return decode_ids(encode_texts(_documents(spark, tables_dir), file), file).select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
