@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
+from millistat.llm.line_dedup import drop_repeated_lines
+from millistat.llm.packing import pack_documents
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +46,15 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
+    return pack_documents(_documents(spark, tables_dir), _vocabulary("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_line_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines it shares with many others: line counts and a digest of what stays."""
+    return drop_repeated_lines(_documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
