@@ -11,6 +11,7 @@ from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.packing import pack_documents
+from millistat.llm.topk_search import exact_top_k
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +59,24 @@ def repeated_line_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the long lines it shares with many others: line counts and a digest of what stays."""
     return drop_repeated_lines(_documents(spark, tables_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best matches by inner product, among all embeddings, of every twentieth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+NEAREST_VECTORS_SQL = """
+with v as (
+    select vec_id, list_transform(embedding, lambda x: floor(64 * x::double)) as e
+    from embeddings
+    where vec_id is not null and embedding is not null
+      and len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0),
+pairs as (
+    select q.vec_id as query_id, c.vec_id, list_inner_product(q.e, c.e)::bigint as score
+    from v q join v c on q.vec_id <> c.vec_id and len(q.e) = len(c.e)
+    where q.vec_id % 20 = 0)
+select query_id, row_number() over (partition by query_id order by score desc, vec_id) as rank, vec_id, score
+from pairs qualify rank <= 20
+"""
