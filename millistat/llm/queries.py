@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
+from millistat.llm.language_id import identify_languages, learn_dictionaries
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.packing import pack_documents
+from millistat.llm.sampling import held_out
 from millistat.llm.topk_search import exact_top_k
 
 
@@ -80,3 +82,11 @@ pairs as (
 select query_id, row_number() over (partition by query_id order by score desc, vec_id) as rank, vec_id, score
 from pairs qualify rank <= 20
 """
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the documents that name theirs."""
+    docs = _documents(spark, tables_dir)
+    dictionaries = learn_dictionaries(docs.where(~held_out("doc_id", 4, 2)))
+    return identify_languages(docs, dictionaries).select(
+        "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "confident")
