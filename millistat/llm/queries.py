@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
 from millistat.llm.language_id import identify_languages, learn_dictionaries
+from millistat.llm.licences import find_licences
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.packing import pack_documents
 from millistat.llm.sampling import held_out
@@ -90,3 +91,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionaries = learn_dictionaries(docs.where(~held_out("doc_id", 4, 2)))
     return identify_languages(docs, dictionaries).select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "confident")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line and paragraph of the documents that is a licence notice, with the licence it names."""
+    return find_licences(_documents(spark, tables_dir))
