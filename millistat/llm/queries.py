@@ -13,6 +13,7 @@ from millistat.llm.language_id import identify_languages, learn_dictionaries
 from millistat.llm.licences import find_licences
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.packing import pack_documents
+from millistat.llm.quality import learn_quality, quality_scorer
 from millistat.llm.sampling import held_out
 from millistat.llm.topk_search import exact_top_k
 
@@ -21,6 +22,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels to learn from; a fifth of the documents is held out."""
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out("doc_id", 5, 0))
+
+
 def _vocabulary(name: str) -> str:
     """A vocabulary file in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -96,3 +102,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line and paragraph of the documents that is a licence notice, with the licence it names."""
     return find_licences(_documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; those below 0.3 are rejected."""
+    docs = _documents(spark, tables_dir)
+    score = quality_scorer(*learn_quality(docs, _training_labels(spark, tables_dir)))
+    return docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), score("text").alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
