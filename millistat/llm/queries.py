@@ -12,6 +12,7 @@ from millistat.llm.exact_dedup import exact_duplicates
 from millistat.llm.language_id import identify_languages, learn_dictionaries
 from millistat.llm.licences import find_licences
 from millistat.llm.line_dedup import drop_repeated_lines
+from millistat.llm.near_dedup import near_duplicates
 from millistat.llm.packing import pack_documents
 from millistat.llm.quality import learn_quality, quality_scorer
 from millistat.llm.sampling import held_out
@@ -110,3 +111,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality_scorer(*learn_quality(docs, _training_labels(spark, tables_dir)))
     return docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), score("text").alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates: word edit similarity of 0.8 or more."""
+    return near_duplicates(_documents(spark, tables_dir))
