@@ -17,18 +17,19 @@ from millistat.llm.packing import pack_documents
 from millistat.llm.quality import learn_quality, quality_scorer
 from millistat.llm.sampling import held_out
 from millistat.llm.topk_search import exact_top_k
+from millistat.llm.toxicity import learn_toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels to learn from; a fifth of the documents is held out."""
     return spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out("doc_id", 5, 0))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary_file(name: str) -> str:
     """A vocabulary file in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -51,7 +52,7 @@ from d window g as (partition by text_sha256)
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE round trip of every document: token count, digest of the ids, digest of the decoded text."""
-    file = _vocabulary("byte_bpe_50k.json")
+    file = vocabulary_file("byte_bpe_50k.json")
     return decode_ids(encode_texts(_documents(spark, tables_dir), file), file).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
@@ -61,7 +62,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
-    return pack_documents(_documents(spark, tables_dir), _vocabulary("word_bpe_49k.json")).select(
+    return pack_documents(_documents(spark, tables_dir), vocabulary_file("word_bpe_49k.json")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -108,7 +109,7 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; those below 0.3 are rejected."""
     docs = _documents(spark, tables_dir)
-    score = quality_scorer(*learn_quality(docs, _training_labels(spark, tables_dir)))
+    score = quality_scorer(*learn_quality(docs, training_labels(spark, tables_dir)))
     return docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), score("text").alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -116,3 +117,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near duplicates: word edit similarity of 0.8 or more."""
     return near_duplicates(_documents(spark, tables_dir))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document to be toxic."""
+    docs = _documents(spark, tables_dir)
+    score = learn_toxicity(docs, training_labels(spark, tables_dir))
+    return score(docs.select("doc_id", "text"), "text", "score").select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
