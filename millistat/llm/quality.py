@@ -28,6 +28,7 @@ BUCKETS = 1 << 16
 NGRAM_SIZES = (2, 3, 4)
 FACTOR = np.uint64(0x100000001B3)
 REMEMBERED_WORDS = 400_000
+TEXTS_AT_ONCE = 200
 
 #: Stands for a word that repeats the one before it, as filler text does.
 AGAIN = "\x02again"
@@ -115,7 +116,7 @@ class WordWeights(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if new := list(words.difference(self)):
+        if new := [w for w in words if w not in self]:
             owner, rows = subwords(new)
             self.update(zip(new, (np.bincount(owner, self.weights[rows]) / np.bincount(owner)).tolist()))
 
@@ -130,10 +131,10 @@ def quality_scorer(weights: np.ndarray, bias: float) -> Callable[[Column], Colum
         known = WordWeights(weights)
         for batch in batches:
             logits = []
-            for text in batch:
-                words = words_of(text or "")
-                known.learn(set(words))
-                logits.append(sum(map(known.__getitem__, words)) / max(len(words), 1) + bias)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                split = [words_of(t or "") for t in batch[start:start + TEXTS_AT_ONCE]]
+                known.learn(set().union(*split))
+                logits += [sum(map(known.__getitem__, words)) / max(len(words), 1) + bias for words in split]
             yield pd.Series(1 / (1 + np.exp(-np.array(logits, float))))
 
     return score
