@@ -165,7 +165,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, i
     if any(part.select("label").distinct().count() < 2 for part in (train, calibrate)):
         return lambda docs, text_col, score_col: docs.withColumn(score_col, F.lit(float(share)))
 
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=1,
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.5, minInstancesPerNode=5, seed=1,
                           predictionCol="__class").setRawPredictionCol("__raw").setProbabilityCol("__probability").fit(train)
     raw = F.element_at(vector_to_array("__raw"), 2)
     steps = IsotonicRegression(featuresCol="__margin", labelCol="label").fit(
