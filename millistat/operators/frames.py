@@ -16,13 +16,17 @@ from millistat.operators.stats import histogram_stats, latency_histogram, rollup
 
 
 def hour_map(schemes: DataFrame) -> DataFrame:
-    """``(scheme, hour, frame_idx, label)``: the frame of every hour, per scheme."""
+    """``(scheme, hour, frame_idx, label)``: the frame of every hour, per scheme.
+
+    A frame whose end is before its start runs past midnight.
+    """
     s = schemes.select("scheme", "frame_idx", "start_hour", "end_hour", "label").distinct()
-    s = s.where(F.col("end_hour") > F.col("start_hour"))
+    s = s.where(F.col("end_hour") != F.col("start_hour"))
+    end = F.col("end_hour") + F.when(F.col("end_hour") < F.col("start_hour"), 24).otherwise(0)
     return s.select(
         "scheme", "frame_idx", "label",
-        F.explode(F.sequence(F.col("start_hour"), F.col("end_hour") - 1)).alias("hour"),
-    ).where((F.col("hour") >= 0) & (F.col("hour") <= 23))
+        F.explode(F.sequence(F.col("start_hour"), end - 1)).alias("hour"),
+    ).withColumn("hour", F.pmod("hour", F.lit(24)))
 
 
 def assign_frames(calls: DataFrame, schemes: DataFrame) -> DataFrame:

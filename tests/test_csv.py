@@ -2,6 +2,8 @@ import csv
 import io
 import os
 
+import pytest
+
 from millistat.operators.calls import parse_log_lines
 from millistat.sources.csv_files import read_log_files, render_log_lines, write_log_csv
 from millistat.sources.csv_text import csv_records
@@ -105,5 +107,37 @@ def test_multiline_files(spark, scratch):
     path = os.path.join(scratch, "multi.csv")
     with open(path, "w") as f:
         f.write('EventComments,EventDate\n"API 1 time taken millis = 5\ntrace line",2024-01-01 00:00:00\n')
-    lines = read_log_files(spark, path, multiline=True)
+    lines = read_log_files(spark, path, whole_files=True)
     assert [tuple(r) for r in lines.collect()] == [("2024-01-01 00:00:00", "API 1 time taken millis = 5\ntrace line")]
+
+
+def test_quote_marks_inside_unquoted_fields(spark):
+    text = ('EventDate,EventComments\n2024-01-01 00:00:00,size 5" disk\n'
+            '2024-01-01 00:00:01,API 1 time taken millis = 5\n2024-01-01 00:00:02,size 6" disk "x"\n'
+            'a "b,c" d\n2024-01-01 00:00:03,"quoted, with ""marks"""\n')
+    got = _records(spark, [text])[0]
+    assert got == _python_records(text) and len(got) == 5
+
+
+def test_files_with_different_column_orders(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("EventDate,EventComments\n2024-01-01 00:00:00,one\n")
+    with open(os.path.join(scratch, "b.csv"), "w") as f:
+        f.write("EventComments,EventDate\ntwo,2024-01-02 00:00:00\nthree,2024-01-03 00:00:00\n")
+    got = read_log_files(spark, scratch, whole_files=True).collect()
+    assert sorted(map(tuple, got)) == [
+        ("2024-01-01 00:00:00", "one"), ("2024-01-02 00:00:00", "two"), ("2024-01-03 00:00:00", "three")]
+    with pytest.raises(Exception, match="header"):
+        read_log_files(spark, scratch).collect()
+
+
+def test_written_text_keeps_spaces_and_wall_clock(spark, scratch):
+    path = os.path.join(scratch, "log")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:30 does not exist there on this day
+    try:
+        write_log_csv(render_log_lines(calls_df(spark, [("2024-03-10 02:30:00", " API 1", 5)])), path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert "2024-03-10 02:30:00, API 1 time taken millis = 5\n" in text
