@@ -1,8 +1,7 @@
 """Wide tables: one column per API.
 
-A wide table's width is the number of APIs, so the API list is fetched
-once (it is what a pivot needs to fix its columns) and its size is checked
-against ``max_columns``.  Keys that differ only in letter case would make
+A wide table's width is the number of APIs, so the API list is fetched (it is
+what a pivot needs to fix its columns).  Keys that differ only in letter case would make
 column references ambiguous, so such keys get their catalogue ordinal
 appended to the column name.
 """
@@ -12,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millistat.operators.catalogue import api_catalogue
-
-MAX_COLUMNS = 10_000
+from millistat.session import materialize
 
 
 def column_names(keys: list[str]) -> list[str]:
@@ -25,16 +22,14 @@ def column_names(keys: list[str]) -> list[str]:
     return [k if seen[k.lower()] == 1 else f"{k} #{i}" for i, k in enumerate(keys)]
 
 
-def to_wide(long: DataFrame, index: str, value: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def to_wide(long: DataFrame, index: str, value: str) -> DataFrame:
     """Pivot ``(index, api_type, value)`` rows into one column per API.
 
-    Rows are the observed index values; a missing cell is null.
+    Rows are the observed index values; a missing cell is null.  The rows are
+    computed once, for the names and the cells.
     """
-    cat = api_catalogue(long)
-    n = cat.count()
-    if n > max_columns:
-        raise ValueError(f"{n} APIs exceed the {max_columns}-column limit of a wide table")
-    keys = [r["api_type"] for r in cat.orderBy("ordinal").collect()]
+    long = materialize(long.select(index, "api_type", value))
+    keys = sorted(r["api_type"] for r in long.select("api_type").distinct().collect())
     wide = long.groupBy(index).pivot("api_type", keys).agg(F.first(value))
     names = column_names(keys)
     return wide.toDF(index, *names).orderBy(index)

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millistat.functions.calendar import with_calendar
+from millistat.functions.calendar import CLOCK_FRAME_LABELS, frame_label, month_label, with_calendar
+from millistat.functions.labels import day_label
 from millistat.operators import grids, series
-from millistat.operators.catalogue import api_catalogue
+from millistat.operators.catalogue import YEAR_SLOTS, api_catalogue, date_bounds, ordinals
 from millistat.operators.pivot import to_wide
 from millistat.operators.stats import histogram_stats, latency_histogram, rollup_histogram
 from millistat.plans.latency import in_window
 from millistat.session import materialize
 from millistat.sources.tables import read_feed_calls, read_feed_rows
 
-# Default reporting window for the gap-filled time-frame views: whole months
-# of the service's history, which leaves out rows with broken clocks.
-DEFAULT_WINDOW = ("2022-07-01", "2025-12-01")
+HIST_KEYS = ["event_date", "frame_idx", "api_type"]
+
+#: Whole months of the service's history, which leave out rows with broken clocks.
+REPORTING_PERIOD = ("2022-07-01", "2025-12-01")
 
 
-def timeframe_grid(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_WINDOW[0],
-                   end: str | None = DEFAULT_WINDOW[1]) -> DataFrame:
-    """Every day of the window's span × four frames × every API, median or null."""
+def timeframe_grid(spark: SparkSession, tables_dir: str, start: str | None = None,
+                   end: str | None = None) -> DataFrame:
+    """Every day from the first call to the last × four frames × every API, median or null.
+
+    One stray clock value decades away adds tens of thousands of days to every
+    API; ``start`` and ``end`` bound the calls by a half-open window.
+    """
     return grids.timeframe_grid(read_feed_calls(spark, tables_dir, in_window(start, end)))
 
 
-def timeframe_series(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_WINDOW[0],
-                     end: str | None = DEFAULT_WINDOW[1]) -> DataFrame:
-    """Per frame and API, a daily median series over the full date spine."""
+def timeframe_series(spark: SparkSession, tables_dir: str, start: str | None = None,
+                     end: str | None = None) -> DataFrame:
+    """Per frame and API, a daily median series over every day from the first call to the last."""
     calls = read_feed_calls(spark, tables_dir, in_window(start, end))
     return series.timeframe_series(grids.timeframe_medians(calls))
 
 
+def reporting_period_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time-frame grid of the calls in ``REPORTING_PERIOD``."""
+    return timeframe_grid(spark, tables_dir, *REPORTING_PERIOD)
+
+
+def reporting_period_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time-frame series of the calls in ``REPORTING_PERIOD``."""
+    return timeframe_series(spark, tables_dir, *REPORTING_PERIOD)
+
+
 def yoy_grid_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve months per (API, year) with calls; empty months null."""
     return grids.yoy_grid_observed(read_feed_calls(spark, tables_dir))
@@ -97,17 +115,23 @@ def monthly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_document(calls: DataFrame) -> DataFrame:
-    """All first-report sections bundled per API into one nested row.
-
-    One row per API (never one row for everything): ``ordinal`` and ``slot``;
-    ``daily`` (labels, median, min, max on the shared axis of observed days);
-    ``monthly`` (labels, values); ``yoy`` (per observed year, twelve monthly
-    medians); ``timeframe`` (per frame, daily medians over the full date
-    spine, with ``timeframe_labels``); and ``document``, the same content as
-    one JSON object with nulls kept.  Every section is rolled up from one
-    value histogram of the calls.
+    """All first-report results as one document in small rows, each a JSON object.
+
+    Rows are ``(section, api_type, part, content)``; ``part`` is the year of a
+    ``yoy`` row and the frame of a ``timeframe`` row, else null.
+
+    * ``axes``: the labels that all series share: days and months with any
+      call, and the first and last day of the time-frame section;
+    * ``years`` and ``apis``: ordinal and colour slot of each year and API;
+    * ``daily``: median, min and max for each day label, null where no call;
+    * ``monthly``: median for each month label;
+    * ``yoy``: twelve monthly medians;
+    * ``timeframe``: medians of one frame with their day numbers, counted from
+      the first day; other days have no call.
+
+    Every section is rolled up from one value histogram of all calls.
     """
-    hist = materialize(latency_histogram(with_calendar(calls), ["event_date", "frame_idx", "api_type"]))
+    hist = materialize(latency_histogram(with_calendar(calls), HIST_KEYS))
     hist = hist.withColumn("month_start", F.trunc("event_date", "month")).withColumn(
         "year", F.year("event_date")
     ).withColumn("month_num", F.month("event_date"))
@@ -115,38 +139,38 @@ def report_document(calls: DataFrame) -> DataFrame:
     def stats(keys, which=("median",)):
         return histogram_stats(rollup_histogram(hist, keys), keys, which)
 
+    def section(name: str, rows: DataFrame, content: list, part: str | None = None, api: bool = True) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("section"),
+            (F.col("api_type") if api else F.lit(None).cast("string")).alias("api_type"),
+            (F.col(part) if part else F.lit(None)).cast("int").alias("part"),
+            F.to_json(F.struct(*content), {"ignoreNullFields": "false"}).alias("content"))
+
+    def labels(column: str, label) -> Column:
+        return F.transform(F.array_sort(F.collect_set(column)), label)
+
+    axes = hist.agg(labels("event_date", day_label).alias("days"), labels("month_start", month_label).alias("months"),
+                    F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"))
+    years = ordinals(hist.select("year").distinct(), "year", YEAR_SLOTS)
     daily = series.daily_series(stats(["event_date", "api_type"], ("median", "min", "max")),
                                 {"median": "median_ms", "min": "min_ms", "max": "max_ms"})
-    daily = daily.select("api_type", F.struct("labels", "median", "min", "max").alias("daily"))
-    monthly = series.monthly_series(stats(["month_start", "api_type"])).select(
-        "api_type", F.struct("labels", "values").alias("monthly")
-    )
-    yoy = series.yoy_matrix(stats(["api_type", "year", "month_num"])).groupBy("api_type").agg(
-        F.array_sort(F.collect_list(F.struct("year", "months"))).alias("yoy")
-    )
-    frames = series.timeframe_series(
-        stats(["event_date", "frame_idx", "api_type"]).select("event_date", "frame_idx", "api_type", "median_ms")
-    )
-    tf = frames.groupBy("api_type").agg(
-        F.first("labels").alias("timeframe_labels"),
-        F.array_sort(F.collect_list(F.struct("frame_idx", "timeframe", "values"))).alias("timeframe"),
-    )
-    cat = api_catalogue(hist)
-    doc = cat.join(daily, "api_type").join(monthly, "api_type").join(yoy, "api_type").join(tf, "api_type")
-    body = F.struct("api_type", "ordinal", "slot", "daily", "monthly", "yoy", "timeframe_labels", "timeframe")
-    return doc.select(
-        "api_type", "ordinal", "slot", "daily", "monthly", "yoy", "timeframe_labels", "timeframe",
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("document"),
-    )
-
-
-def report_document_job(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_WINDOW[0],
-                        end: str | None = DEFAULT_WINDOW[1]) -> DataFrame:
-    """The nested first-report document over the call feed within a reporting window.
-
-    The time-frame section spans every day from the first call to the last,
-    so one stray clock value decades away would make every API's row carry
-    tens of thousands of slots.  The window is the one the other gap-filled
-    views use; pass ``None`` bounds for the whole history.
-    """
-    return report_document(read_feed_calls(spark, tables_dir, in_window(start, end)))
+    first_day, _ = date_bounds(hist)
+    point = F.struct(F.date_diff("event_date", first_day).alias("day"), "median_ms")
+    frames = stats(HIST_KEYS).groupBy("api_type", "frame_idx").agg(F.array_sort(F.collect_list(point)).alias("p"))
+    sections = [
+        section("axes", axes.where("first_day is not null"), axes.columns, api=False),
+        section("years", years, ["year", "ordinal", "slot"], api=False),
+        section("apis", api_catalogue(hist), ["ordinal", "slot"]),
+        section("daily", daily, ["median", "min", "max"]),
+        section("monthly", series.monthly_series(stats(["month_start", "api_type"])), ["values"]),
+        section("yoy", series.yoy_matrix(stats(["api_type", "year", "month_num"])), ["months"], "year"),
+        section("timeframe", frames, [
+            frame_label("frame_idx", CLOCK_FRAME_LABELS).alias("timeframe"), F.col("p.day").alias("days"),
+            F.col("p.median_ms").alias("values")], "frame_idx"),
+    ]
+    return functools.reduce(DataFrame.union, sections)
+
+
+def report_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-report document over the whole call feed."""
+    return report_document(read_feed_calls(spark, tables_dir))

@@ -23,7 +23,7 @@ CASES = [
     (views.yoy_grid_all_years, sql.YOY_GRID_ALL_YEARS_SQL),
     (views.daily_aligned_series, sql.DAILY_ALIGNED_SERIES_SQL),
     (views.yoy_matrix, sql.YOY_MATRIX_SQL),
-    (views.timeframe_series, sql.TIMEFRAME_SERIES_SQL),
+    (views.reporting_period_series, sql.TIMEFRAME_SERIES_SQL),
     (latency.duration_labels, sql.DURATION_LABELS_SQL),
     (views.daily_extreme_series, sql.DAILY_EXTREME_SERIES_SQL),
     (views.monthly_aligned_series, sql.MONTHLY_ALIGNED_SERIES_SQL),
@@ -55,7 +55,7 @@ def test_matches_statement(spark, data_root, folder, job, statement):
 
 
 def test_timeframe_grid(spark, sf001):
-    same_as_sql(views.timeframe_grid(spark, sf001), duck(sf001), sql.TIMEFRAME_GRID_SQL)
+    same_as_sql(views.reporting_period_grid(spark, sf001), duck(sf001), sql.TIMEFRAME_GRID_SQL)
 
 
 def test_report_a_summary(spark, data_root):

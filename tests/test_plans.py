@@ -26,7 +26,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_window_filter_reaches_the_scan(spark, sf001):
     # The grid checkpoints its observed medians before gap-filling, so the
     # scan shows in the plan of those medians.
-    calls = read_feed_calls(spark, sf001, in_window(*views.DEFAULT_WINDOW))
+    calls = read_feed_calls(spark, sf001, in_window(*views.REPORTING_PERIOD))
     plan = _plan(grids.timeframe_medians(calls))
     assert "PushedFilters: [IsNotNull(event_ts), IsNotNull(api_type), IsNotNull(millis), GreaterThanOrEqual(event_ts" in plan
 

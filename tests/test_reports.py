@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from millistat.operators.stats import latency_histogram
 from millistat.plans.reports import HIST_KEYS, histogram_summary, report_a_sections, report_b_sections
 from millistat.plans.views import report_document
 
-from helpers import lines_df
+from helpers import calls_df, lines_df
 from test_stats import BUCKET_LOG
 
 
@@ -42,14 +43,21 @@ def test_report_b_sections(spark):
 
 
 def test_report_document(spark):
-    calls = parse_log_lines(lines_df(spark, BUCKET_LOG))
-    doc = {r.api_type: r for r in report_document(calls).collect()}
-    assert set(doc) == {"API 1", "API 10", "API 2"}
-    a2 = doc["API 2"]
-    assert a2.daily.median == [None, 1000.0, None]
-    assert a2.monthly.values == [1000.0, None]
-    assert len(a2.timeframe) == 4 and a2.timeframe[2].values == [None, 1000.0, None, None]
-    assert '"median":[null,1000.0,null]' in a2.document
+    rows = [("1970-01-05 01:00:00", "API 1", 7), ("2024-02-01 13:00:00", "API 1", 10), ("2024-02-01 14:00:00", "API 1", 20),
+            ("2026-03-02 00:00:00", "API 2", 5)]
+    doc = {(r.section, r.api_type, r.part): json.loads(r.content) for r in report_document(calls_df(spark, rows)).collect()}
+    assert doc["axes", None, None] == {
+        "days": ["1970-01-05", "2024-02-01", "2026-03-02"], "months": ["Jan 1970", "Feb 2024", "Mar 2026"],
+        "first_day": "1970-01-05", "last_day": "2026-03-02"}
+    assert doc["daily", "API 1", None] == {"median": [7.0, 15.0, None], "min": [7.0, 10.0, None], "max": [7.0, 20.0, None]}
+    assert doc["monthly", "API 2", None] == {"values": [None, None, 5.0]}
+    assert doc["yoy", "API 1", 1970]["months"][0] == 7.0 and doc["yoy", "API 1", 2024]["months"][1] == 15.0
+    day = (dt.date(2024, 2, 1) - dt.date(1970, 1, 5)).days
+    assert doc["timeframe", "API 1", 2] == {"timeframe": "12PM-6PM", "days": [day], "values": [15.0]}
+    assert doc["apis", "API 2", None] == {"ordinal": 1, "slot": 1}
+    years = sorted((json.loads(r.content)["year"], json.loads(r.content)["ordinal"])
+                   for r in report_document(calls_df(spark, rows)).where("section = 'years'").collect())
+    assert years == [(1970, 0), (2024, 1), (2026, 2)]
 
 
 def test_selection(spark):

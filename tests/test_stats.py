@@ -82,7 +82,7 @@ def test_daily_series_keeps_null_positions(spark):
 def test_pivot_has_observed_days_only(spark):
     wide = to_wide(daily_stats(bucket_calls(spark)), "event_date", "median_ms")
     assert wide.columns == ["event_date", "API 1", "API 10", "API 2"]
-    assert wide.count() == 3
+    assert [tuple(r)[1:] for r in wide.collect()] == [(201.0, None, None), (50.0, None, 1000.0), (300.0, 70.0, None)]
 
 
 def test_catalogue_and_summary(spark):
