@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millistat.operators import grids
 from millistat.session import checkpoint_dir, job_dir
-from millistat.sources.csv_files import render_log_lines
+from millistat.sources.csv_files import render_log_lines, write_sorted_csv
 from millistat.sources.tables import read_feed_calls
 from millistat.sources.versioned import new_snapshot_path
 
@@ -38,20 +38,13 @@ def export_calls_csv(calls: DataFrame, path: str) -> DataFrame:
     """Write calls as a CSV log at ``path`` in event-time order; return the numbered lines."""
     lines = render_log_lines(calls).select("event_ts", "EventDate", "EventComments")
     numbered = number_sorted(lines, "event_ts")
-    (
-        numbered.sortWithinPartitions("position")
-        .select("EventDate", "EventComments")
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    write_sorted_csv(numbered.sortWithinPartitions("position"), path)
     return numbered.select("position", "EventDate", "EventComments")
 
 
 def csv_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the call feed as a CSV log, written in event-time order."""
-    path = new_snapshot_path(job_dir(spark, "csv_export", tables_dir))
+    path = new_snapshot_path(spark, job_dir(spark, "csv_export", tables_dir))
     return export_calls_csv(read_feed_calls(spark, tables_dir), path)
 
 
@@ -67,7 +60,7 @@ def grid_json(grid: DataFrame) -> DataFrame:
 def grid_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the observed year-over-year grid as JSON lines and return them."""
     out = grid_json(grids.yoy_grid_observed(read_feed_calls(spark, tables_dir)))
-    path = new_snapshot_path(job_dir(spark, "grid_json", tables_dir))
+    path = new_snapshot_path(spark, job_dir(spark, "grid_json", tables_dir))
     out.select("json").write.mode("errorifexists").text(path)
     written = spark.read.text(path).withColumnRenamed("value", "json")
     key = F.from_json("json", "api_type string, year int, month_num int")

@@ -98,7 +98,7 @@ def report_a_sections(hist: DataFrame) -> dict[str, DataFrame]:
 def report_a_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the first report over ``latency_log``; write its sections; return the summary."""
     hist = log_histogram(read_log_lines(spark, tables_dir), PHRASE)
-    run = new_snapshot_path(job_dir(spark, "report_a", tables_dir))
+    run = new_snapshot_path(spark, job_dir(spark, "report_a", tables_dir))
     summary = histogram_summary(hist)
     _write_all({**report_a_sections(hist), "summary": summary}, run, fmt)
     return spark.read.schema(summary.schema).format(fmt).load(f"{run}/summary")
@@ -126,7 +126,7 @@ def report_b_sections(hist: DataFrame) -> dict[str, DataFrame]:
 def report_b_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the second report over ``latency_log``; write its sections; return the slowest days."""
     hist = log_histogram(read_log_lines(spark, tables_dir), TOKENS)
-    run = new_snapshot_path(job_dir(spark, "report_b", tables_dir))
+    run = new_snapshot_path(spark, job_dir(spark, "report_b", tables_dir))
     sections = report_b_sections(hist)
     ordered = {name: df.orderBy("position") if name == "slowest_days" else df for name, df in sections.items()}
     _write_all(ordered, run, fmt)

@@ -24,7 +24,7 @@ def synthetic_log_generation(spark: SparkSession, tables_dir: str, n: int = 1_00
     """Write ``n`` synthetic log lines as a CSV log in event-time order; return them numbered."""
     profiles = read_table(spark, tables_dir, "latency_profiles")
     numbered = number_sorted(synthetic_log(spark, profiles, n, seed, start, end), "event_ts")
-    path = new_snapshot_path(job_dir(spark, "synthetic_log", tables_dir))
+    path = new_snapshot_path(spark, job_dir(spark, "synthetic_log", tables_dir))
     (
         numbered.sortWithinPartitions("position").select("EventDate", "EventComments")
         .write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)

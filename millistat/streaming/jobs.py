@@ -19,14 +19,11 @@ from millistat.functions.calendar import with_calendar
 from millistat.functions.grammar import PHRASE
 from millistat.operators.calls import parse_log_lines
 from millistat.operators.topk import top_days
-from millistat.plans.ingest import CALLS_COLUMNS, csv_calls
+from millistat.plans.ingest import CALLS_COLUMNS, CALLS_SCHEMA, FEED_SCHEMA, csv_calls, feed_batch
 from millistat.session import job_dir
 from millistat.sources.csv_text import csv_records
 from millistat.sources.tables import as_wall_clock, table_path, valid_feed_rows
-from millistat.sources.versioned import read_latest, write_snapshot
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+from millistat.sources.versioned import read_latest, read_merged, write_batch, write_snapshot
 
 
 def stream_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -44,12 +41,6 @@ def stream_parquet(spark: SparkSession, path: str, max_files: int | None = None)
     return r.parquet(path)
 
 
-def use_large_state_store(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB unless the session already chose a provider."""
-    if not spark.conf.get(STATE_PROVIDER_CONF, None):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
-
-
 def _run(writer, trigger: dict | None):
     t = trigger or {"availableNow": True}
     q = writer.trigger(**t).start()
@@ -58,11 +49,9 @@ def _run(writer, trigger: dict | None):
     return q
 
 
-def append_stream(df: DataFrame, table: str, checkpoint: str, partition_by=(), trigger=None):
+def append_stream(df: DataFrame, table: str, checkpoint: str, trigger=None):
     """Append a stream to a parquet table through the exactly-once file sink."""
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
     return _run(w.option("path", table), trigger)
 
 
@@ -83,12 +72,15 @@ def snapshot_stream(df: DataFrame, table: str, checkpoint: str, transform=None,
 
 
 def log_ingest(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
-    """Stream raw log lines into the calls table (phrase grammar), partitioned by event date."""
+    """Stream raw log lines into the calls table (phrase grammar).
+
+    The table is not split by date: late lines would make every micro-batch
+    write a small file for each of many dates.
+    """
     lines = stream_parquet(spark, source).select("line_id", "EventDate", "EventComments")
     calls = parse_log_lines(lines, PHRASE, keep=["line_id"]).select(*CALLS_COLUMNS)
-    calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
-    append_stream(calls, f"{folder}/table", f"{folder}/_checkpoint", ["event_date"], trigger)
-    return spark.read.parquet(f"{folder}/table").select(*CALLS_COLUMNS)
+    append_stream(calls, f"{folder}/table", f"{folder}/_checkpoint", trigger=trigger)
+    return spark.read.schema(CALLS_SCHEMA).parquet(f"{folder}/table")
 
 
 def daily_stats(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
@@ -118,15 +110,18 @@ def csv_file_ingest(spark: SparkSession, source: str, folder: str, trigger=None)
 def feed_upsert(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
     """Merge the call feed into the calls table continuously, one row per call id.
 
-    Streaming de-duplication keeps every seen call id in the state store, so
-    a redelivery arriving at any later time, or a replay after a restart, is
-    dropped; only first sightings reach the append-only table.
+    Each micro-batch writes its own rows under its number and keeps no state:
+    reading takes the newest row of each call id, and a batch replayed after a
+    restart finds itself committed already.
     """
-    use_large_state_store(spark)
-    rows = valid_feed_rows(as_wall_clock(stream_parquet(spark, source), "event_ts"))
-    calls = rows.dropDuplicates(["call_id"])
-    append_stream(calls, f"{folder}/table", f"{folder}/_checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{folder}/table").select("call_id", "event_ts", "api_type", "millis")
+    table = f"{folder}/table"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_batch(feed_batch(batch), table, f"stream{batch_id}")
+
+    rows = as_wall_clock(stream_parquet(spark, source), "event_ts")
+    _run(rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge), trigger)
+    return read_merged(spark, table, "call_id", FEED_SCHEMA)
 
 
 def slowest_days(spark: SparkSession, source: str, folder: str, k: int = 5, trigger=None) -> DataFrame:

@@ -6,6 +6,7 @@ from millistat.plans import export, ingest
 from millistat.sources import versioned
 from millistat.sources.csv_files import read_log_files
 from millistat.operators.calls import parse_log_lines
+from millistat.streaming import jobs
 
 from helpers import calls_df
 
@@ -59,3 +60,27 @@ def test_grid_json_keeps_nulls(spark, sf001):
     assert sample is not None
     assert sample.json.startswith('{"api_type":') and '"median_ms":null' in sample.json
     assert out.count() == out.select("api_type", "year").distinct().count() * 12
+
+
+def test_a_batch_writes_only_its_own_rows(spark, scratch):
+    table = os.path.join(scratch, "calls")
+    calls = calls_df(spark, [("2024-01-01 00:00:00", f"API {i}", i) for i in range(50)])
+    ingest.upsert_calls(spark, calls, table)
+    small = calls.where("call_id = 3").withColumn("millis", F.lit(99).cast("bigint"))
+    merged = ingest.upsert_calls(spark, small, table)
+    batches = sorted(f for f in os.listdir(table) if f.startswith(versioned.BATCH_PREFIX))
+    assert spark.read.parquet(os.path.join(table, batches[-1])).count() == 1
+    want = {i: 99 if i == 3 else i for i in range(50)}
+    assert {r.call_id: r.millis for r in merged.collect()} == want
+    versioned.compact(spark, table, "call_id", ingest.FEED_SCHEMA)
+    ingest.upsert_calls(spark, calls.where("call_id = 4"), table)
+    again = versioned.read_merged(spark, table, "call_id", ingest.FEED_SCHEMA)
+    assert {r.call_id: r.millis for r in again.collect()} == want
+
+
+def test_a_log_without_calls_gives_an_empty_table(spark, scratch):
+    lines = spark.createDataFrame([(1, "junk", "nothing here")], "line_id bigint, EventDate string, EventComments string")
+    lines.withColumn("ingest_ts", F.lit("2024-01-01").cast("timestamp_ntz")).coalesce(1).write.parquet(
+        os.path.join(scratch, "latency_log.parquet"))
+    assert ingest.log_to_calls_table(spark, scratch).collect() == []
+    assert jobs.log_ingest(spark, os.path.join(scratch, "latency_log.parquet"), os.path.join(scratch, "job")).collect() == []
