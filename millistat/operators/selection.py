@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from millistat.operators.catalogue import date_bounds
 from millistat.operators.joins import broadcast_if_small, fits_broadcast
+from millistat.operators.stats import latency_stats
 from millistat.session import materialize
 
 REQUEST_COLUMNS = ("request_id", "include_apis", "exclude_apis", "range_start", "range_end")
@@ -114,7 +115,7 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     """
     calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
     req = requests.select(*REQUEST_COLUMNS, *match, *carry)
-    req_k = broadcast_if_small(req.withColumn("k", F.explode(_request_keys(F.col("include_apis")))))
+    req_k = req.withColumn("k", F.explode(_request_keys(F.col("include_apis"))))
     out_cols = ["request_id", *carry, "event_date", "api_type", *keys]
 
     distinct_calls = calls.dropDuplicates([dedup_by]) if dedup_by else calls
@@ -132,9 +133,9 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     first, last = date_bounds(pre)
     lo = F.trunc(F.greatest(F.coalesce(start_day, first), first), "month")
     hi = F.trunc(F.least(F.coalesce(end_day, last), last), "month")
-    # At most (requests x months of the data's span) rows; Spark decides on
-    # broadcasting it from its measured size at run time.
-    req_m = req_k.withColumn("_month", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))))
+    # Up to a row per request and month of the data's span, so its own size is checked.
+    req_m = broadcast_if_small(req_k.withColumn(
+        "_month", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))))
     interior = (
         pre.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
         .withColumn("_month", F.trunc("event_date", "month"))
@@ -174,5 +175,9 @@ def histogram_measure(df: DataFrame, group: Sequence[str]) -> DataFrame:
     return df.groupBy(*group, "millis").agg(F.count(F.lit(1)).alias("n"))
 
 
+def median_measure(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    return latency_stats(df, group, ["median"])
+
+
 def max_measure(df: DataFrame, group: Sequence[str]) -> DataFrame:
     return df.groupBy(*group).agg(F.max("millis").alias("max_ms"))
