@@ -12,6 +12,7 @@ removes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,32 +102,39 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schem
             spark.conf.set(LISTING_PARALLELISM, before)
 
 
-def write_batch(rows: DataFrame, table_dir: str, name: str | None = None) -> None:
-    """Add ``rows`` to a table that is read with :func:`read_merged`; only they are written.
+def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed batch folders of a table, oldest first."""
+    return _folders(spark, table_dir, (BATCH_PREFIX,))
+
+
+def write_batch(rows: DataFrame, table_dir: str, name: str | None = None) -> str:
+    """Add ``rows`` to a table as a batch of their own; return its folder.
 
     A batch with a ``name`` that was committed before is not written again.
     """
     spark = rows.sparkSession
-    if name and any(path.endswith(f"-{name}") for path in _folders(spark, table_dir, (BATCH_PREFIX,))):
-        return
+    for path in committed_batches(spark, table_dir) if name else ():
+        if path.endswith(f"-{name}"):
+            return path
     path = new_snapshot_path(spark, table_dir, BATCH_PREFIX, name)
     rows.withColumn("_batch", F.lit(_number(path))).write.parquet(path)
+    return path
 
 
-def read_merged(spark: SparkSession, table_dir: str, key: str, schema: str) -> DataFrame:
+def read_merged(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> DataFrame:
     """The newest snapshot with all later batches merged in: of each ``key`` the row written last."""
     full = committed_snapshots(spark, table_dir)[-1:]
-    batches = [b for b in _folders(spark, table_dir, (BATCH_PREFIX,)) if not full or _number(b) > _number(full[0])]
+    batches = [b for b in committed_batches(spark, table_dir) if not full or _number(b) > _number(full[0])]
     if not full and not batches:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, _batch bigint").parquet(*full, *batches)
     if len(full) + len(batches) > 1:
-        others = [c for c in rows.columns if c not in (key, "_batch")]
+        others = [c for c in rows.columns if c not in (*key, "_batch")]
         newest = F.max(F.struct(F.coalesce("_batch", F.lit(0)).alias("_batch"), *others)).alias("_row")
-        rows = rows.groupBy(key).agg(newest).select(key, *(F.col("_row")[c].alias(c) for c in others))
+        rows = rows.groupBy(*key).agg(newest).select(*key, *(F.col("_row")[c].alias(c) for c in others))
     return rows.drop("_batch")
 
 
-def compact(spark: SparkSession, table_dir: str, key: str, schema: str) -> None:
+def compact(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> None:
     """Write the merged table as a new snapshot, so that readers no longer open the batches before it."""
     write_snapshot(read_merged(spark, table_dir, key, schema), table_dir)

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from millistat.functions.calendar import with_calendar
 from millistat.functions.grammar import PHRASE
 from millistat.operators.calls import parse_log_lines
+from millistat.operators.joins import broadcast_if_small
+from millistat.operators.stats import histogram_stats, latency_histogram, rollup_histogram
 from millistat.operators.topk import top_days
 from millistat.plans.ingest import CALLS_COLUMNS, CALLS_SCHEMA, FEED_SCHEMA, csv_calls, feed_batch
 from millistat.session import job_dir
 from millistat.sources.csv_text import csv_records
 from millistat.sources.tables import as_wall_clock, table_path, valid_feed_rows
-from millistat.sources.versioned import read_latest, read_merged, write_batch, write_snapshot
+from millistat.sources.versioned import committed_batches, read_latest, read_merged, write_batch, write_snapshot
 
+DAILY_SCHEMA = "event_date date, api_type string, median_ms double, min_ms bigint, max_ms bigint"
 
 def stream_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over parquet at ``path`` (a folder, a glob or a single file).
@@ -87,16 +90,23 @@ def daily_stats(spark: SparkSession, source: str, folder: str, trigger=None) ->
     """Keep exact daily median, minimum and maximum per API current as lines arrive.
 
     There is no watermark: a line arriving weeks late still updates its day.
-    The running aggregate lives in the state store; each batch writes the
-    complete table as a new snapshot.
+    Each micro-batch adds how often every duration occurred per day and API,
+    then recomputes and writes only the days it touched.  Both are named after
+    the batch, so a batch replayed after a restart counts once.
     """
+    counts, table, keys = f"{folder}/counts", f"{folder}/table", ["event_date", "api_type"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session, name = batch.sparkSession, f"stream{batch_id}"
+        added = write_batch(latency_histogram(batch, keys), counts, name)
+        days = broadcast_if_small(session.read.parquet(added).select("event_date").distinct())
+        known = session.read.parquet(*committed_batches(session, counts)).join(days, "event_date", "left_semi")
+        write_batch(histogram_stats(rollup_histogram(known, keys), keys, ["median", "min", "max"]), table, name)
+
     lines = stream_parquet(spark, source).select("EventDate", "EventComments")
-    calls = with_calendar(parse_log_lines(lines, PHRASE))
-    stats = calls.groupBy("event_date", "api_type").agg(
-        F.median("millis").alias("median_ms"), F.min("millis").alias("min_ms"), F.max("millis").alias("max_ms")
-    )
-    snapshot_stream(stats, f"{folder}/table", f"{folder}/_checkpoint", trigger=trigger)
-    return read_latest(spark, f"{folder}/table")
+    calls = with_calendar(parse_log_lines(lines, PHRASE)).select(*keys, "millis")
+    _run(calls.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(update), trigger)
+    return read_merged(spark, table, keys, DAILY_SCHEMA)
 
 
 def csv_file_ingest(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
@@ -121,7 +131,7 @@ def feed_upsert(spark: SparkSession, source: str, folder: str, trigger=None) ->
 
     rows = as_wall_clock(stream_parquet(spark, source), "event_ts")
     _run(rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge), trigger)
-    return read_merged(spark, table, "call_id", FEED_SCHEMA)
+    return read_merged(spark, table, ["call_id"], FEED_SCHEMA)
 
 
 def slowest_days(spark: SparkSession, source: str, folder: str, k: int = 5, trigger=None) -> DataFrame:

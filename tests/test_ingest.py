@@ -72,9 +72,9 @@ def test_a_batch_writes_only_its_own_rows(spark, scratch):
     assert spark.read.parquet(os.path.join(table, batches[-1])).count() == 1
     want = {i: 99 if i == 3 else i for i in range(50)}
     assert {r.call_id: r.millis for r in merged.collect()} == want
-    versioned.compact(spark, table, "call_id", ingest.FEED_SCHEMA)
+    versioned.compact(spark, table, ["call_id"], ingest.FEED_SCHEMA)
     ingest.upsert_calls(spark, calls.where("call_id = 4"), table)
-    again = versioned.read_merged(spark, table, "call_id", ingest.FEED_SCHEMA)
+    again = versioned.read_merged(spark, table, ["call_id"], ingest.FEED_SCHEMA)
     assert {r.call_id: r.millis for r in again.collect()} == want
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millistat.operators.calls import parse_log_lines
 from millistat.operators.topk import slowest_days
 from millistat.plans.latency import daily_stats
+from millistat.sources import versioned
 from millistat.streaming import jobs
 
 from helpers import calls_df
@@ -64,6 +65,17 @@ def test_daily_stats_count_late_lines(spark, scratch):
                   (dt.date(2024, 1, 22), "api 2"): (7.0, 7, 7)}
 
 
+def test_daily_stats_rewrite_only_touched_days(spark, scratch):
+    src, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    os.makedirs(src)
+    _land(_lines(spark, [*BATCH_1, BATCH_2[2]]), src, "b1")
+    jobs.daily_stats(spark, _landed(src), out)
+    _land(_lines(spark, BATCH_2[:1]), src, "b2")
+    assert jobs.daily_stats(spark, _landed(src), out).count() == 2
+    last = versioned.committed_batches(spark, os.path.join(out, "table"))[-1]
+    assert [(r.event_date, r.median_ms) for r in spark.read.parquet(last).collect()] == [(dt.date(2024, 1, 1), 200.0)]
+
+
 def test_feed_upsert_and_slowest_days(spark, scratch):
     rows = [("2024-03-01 12:00:00", "API 1", 900), ("2024-03-02 12:00:00", "API 1", 800),
             ("2024-03-01 13:00:00", "API 2", 850)]
