@@ -360,3 +360,53 @@ SELECT event_date, api_type, median_ms,
             ELSE printf('%d.%02ds', {_CENTS} // 100, {_CENTS} % 100) END AS median_label
 FROM ({DAILY_LATENCY_STATS_SQL}) d
 """
+
+YOY_COMPARISON_SQL = f"""
+WITH m AS (SELECT api_type, month(event_ts) AS month_num, year(event_ts) AS year, quantile_cont(millis, 0.5) AS ms
+           FROM ({VALID_CALLS}) c GROUP BY ALL)
+SELECT a.api_type, a.month_num, a.year, b.year AS base_year, a.ms AS median_ms, b.ms AS base_ms,
+       a.ms / nullif(b.ms, 0) AS ratio
+FROM m a JOIN m b ON a.api_type = b.api_type AND a.month_num = b.month_num AND b.year < a.year
+"""
+
+LATENCY_PATTERNS_SQL = f"""
+WITH c AS (SELECT api_type, millis, 'month' AS kind, month(event_ts) AS slot FROM ({VALID_CALLS}) c
+           UNION ALL SELECT api_type, millis, 'frame', hour(event_ts) // 6 FROM ({VALID_CALLS}) c),
+s AS (SELECT api_type, kind, slot, quantile_cont(millis, 0.5) AS slot_ms FROM c GROUP BY ALL),
+r AS (SELECT s.api_type, s.kind, s.slot, quantile_cont(c.millis, 0.5) AS rest_ms FROM s JOIN c
+      ON s.api_type = c.api_type AND s.kind = c.kind AND s.slot <> c.slot GROUP BY ALL)
+SELECT api_type, kind, slot, slot_ms, rest_ms, slot_ms / nullif(rest_ms, 0) AS uplift
+FROM s LEFT JOIN r USING (api_type, kind, slot)
+"""
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT CAST(event_ts AS DATE) AS event_date, api_type, count(*) AS n, quantile_cont(millis, 0.5) AS ms
+           FROM ({LOG_TO_CALLS_TABLE_SQL}) c GROUP BY ALL),
+b AS (SELECT CAST(event_ts AS DATE) AS event_date, api_type, count(*) AS n, quantile_cont(millis, 0.5) AS ms
+      FROM ({TOKENS_CALLS_TABLE_SQL}) c GROUP BY ALL)
+SELECT event_date, api_type, coalesce(a.n, 0) AS calls_a, coalesce(b.n, 0) AS calls_b, a.ms AS median_a, b.ms AS median_b
+FROM a FULL JOIN b USING (event_date, api_type)
+"""
+
+INCIDENT_DRILLDOWN_SQL = f"""
+WITH c AS ({VALID_CALLS}),
+d AS (SELECT api_type, CAST(event_ts AS DATE) AS d, max(millis) AS top FROM c GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY api_type ORDER BY top DESC, d) AS day_rank FROM d QUALIFY day_rank <= 5),
+p AS (SELECT k.api_type, day_rank, min(event_ts) AS peak_ts FROM k JOIN c
+      ON c.api_type = k.api_type AND CAST(event_ts AS DATE) = d AND millis = top GROUP BY ALL)
+SELECT p.api_type, day_rank, date_trunc('hour', event_ts) AS hour_start, peak_ts, count(*) AS calls,
+       quantile_cont(millis, 0.5) AS median_ms, max(millis) AS max_ms
+FROM p JOIN c ON c.api_type = p.api_type AND event_ts >= date_trunc('hour', peak_ts) - INTERVAL 24 HOUR
+            AND event_ts < date_trunc('hour', peak_ts) + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+HOURLY_GRID_SQL = f"""
+WITH c AS (SELECT *, CAST(event_ts AS DATE) AS event_date, hour(event_ts) AS h FROM ({VALID_CALLS}) c),
+days AS (SELECT CAST(unnest(generate_series(DATE '2022-07-01', DATE '2025-11-30', INTERVAL 1 DAY)) AS DATE) AS event_date
+         UNION SELECT event_date FROM c),
+slots AS (SELECT * FROM days, (SELECT DISTINCT api_type FROM c), (SELECT unnest(range(24)) AS h)),
+m AS (SELECT event_date, api_type, h, quantile_cont(millis, 0.5) AS ms FROM c GROUP BY ALL)
+SELECT event_date, api_type, list(ms ORDER BY h) AS values
+FROM slots LEFT JOIN m USING (event_date, api_type, h) GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from millistat.plans import ingest, latency, reports, requests, sql, views
+from millistat.plans import ingest, insights, latency, reports, requests, sql, views
 
 from helpers import duck, same_as_sql
 
@@ -35,6 +35,10 @@ CASES = [
     (requests.saved_request_slowest_days, sql.SAVED_REQUEST_SLOWEST_DAYS_SQL),
     (requests.saved_request_yoy_grid, sql.SAVED_REQUEST_YOY_GRID_SQL),
     (requests.saved_request_frame_medians, sql.SAVED_REQUEST_FRAME_MEDIANS_SQL),
+    (insights.yoy_comparison, sql.YOY_COMPARISON_SQL),
+    (insights.latency_patterns, sql.LATENCY_PATTERNS_SQL),
+    (insights.report_reconciliation, sql.REPORT_RECONCILIATION_SQL),
+    (insights.incident_drilldown, sql.INCIDENT_DRILLDOWN_SQL),
     (ingest.tokens_calls_table, sql.TOKENS_CALLS_TABLE_SQL),
     (ingest.event_time_parse, sql.EVENT_TIME_PARSE_SQL),
     (ingest.parse_reject_counts, sql.PARSE_REJECT_COUNTS_SQL),
@@ -58,6 +62,11 @@ def test_timeframe_grid(spark, sf001):
     same_as_sql(views.reporting_period_grid(spark, sf001), duck(sf001), sql.TIMEFRAME_GRID_SQL)
 
 
+def test_hourly_grid(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    same_as_sql(insights.hourly_grid(spark, path), duck(path), sql.HOURLY_GRID_SQL)
+
+
 def test_report_a_summary(spark, data_root):
     path = f"{data_root}/sf0.001"
     same_as_sql(reports.report_a_job(spark, path), duck(path), sql.REPORT_A_SUMMARY_SQL)
