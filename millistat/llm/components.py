@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     has no row.  Two steps alternate, each with a map-side minimum per node,
     until nothing changes; star-shaped groups take two rounds.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(
+        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         links = materialize(_flatten(_toward_smallest(links)))
