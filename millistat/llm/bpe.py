@@ -53,9 +53,10 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        self.byte_ids = np.zeros(256, np.int64)
+        suffix = model.get("end_of_word_suffix") or ""
+        self.byte_ids, self.last_byte_ids = np.zeros((2, 256), np.int64)
         for char, b in symbols.items():
-            self.byte_ids[b] = ids[char]
+            self.byte_ids[b], self.last_byte_ids[b] = ids[char], ids[char + suffix]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left, right = (np.array([ids[p[k]] for p in pairs], np.int64) for k in (0, 1))
         keys = left * size + right
@@ -75,7 +76,9 @@ class Vocabulary:
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Encode non-empty words; each result holds little-endian unsigned 32-bit ids."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        flat, last = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - 1
+        symbols = self.byte_ids[flat]
+        symbols[last] = self.last_byte_ids[flat[last]]
         word = np.repeat(np.arange(len(words)), lengths)
         rank = np.full(len(symbols), NONE, np.int32)
         inner = np.flatnonzero(word[:-1] == word[1:])

@@ -17,14 +17,17 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from millistat.llm.batches import record_batch, text_slices, texts
+from millistat.llm.bpe import Vocabulary
 
 #: A window closes once it holds so many sequences' worth of tokens; so many items stay for the next one.
 WINDOW_SEQUENCES = 512
@@ -33,12 +36,19 @@ REMEMBERED_WORDS = 400_000
 
 
 class WordIds:
-    """Token ids of texts, for vocabularies whose tokens never span white space.
+    """Token ids of texts, for byte-level vocabularies that ignore case and drop white space.
 
-    Each piece between spaces or line ends is encoded once by the
-    ``tokenizers`` library and then remembered, up to a bound.
+    Each piece between white space is encoded once and then remembered, up to
+    a bound.  New pieces that are plain words are merged in batches (see
+    :mod:`millistat.llm.bpe`).  All others go to the ``tokenizers`` library,
+    many at a time, with a mark between them whose id shows where each ends.
     """
 
+    #: Lower-case words of Latin letters, which may end in a full stop or comma.
+    PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+    MARK = b"\x01"
+    TOGETHER = 1000
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
@@ -46,16 +56,45 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.mark = int(self._ids([self.MARK])[0])
+        self.ends = {"": b"", ".": self._ids([b"."]).tobytes(), ",": self._ids([b","]).tobytes()}
+        self.merges = Vocabulary(path)
+
+    def _ids(self, words: list[bytes]) -> np.ndarray:
+        text = (b" " + self.MARK + b" ").join(words).decode()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        ids = self._ids(words)
+        if len(words) == 1:
+            return [ids.tobytes()]
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) >= len(words):  # a word holds the mark itself
+            return [self._encode_words([w])[0] for w in words]
+        flat, marks = ids.tobytes(), (4 * marks).tolist()
+        return [flat[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(flat)])]
+
+    @staticmethod
+    def pieces(text: str) -> list[bytes]:
+        """The text cut at ASCII white space, in lower case unless combining accents could change with it."""
+        raw = text.encode()
+        return (raw if b"\xcc" in raw or b"\xcd" in raw else raw.lower()).split()
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [t.replace("\n", " ").split(" ") for t in batch]
-        new = list(set().union(*split).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in encoded.ids)
+        split = [self.pieces(t) for t in batch]
+        new = set().union(*split).difference(self.known)
+        plain = {w: m for w in new if (m := self.PLAIN.fullmatch(w.decode()))}
+        if plain:
+            merged = self.merges.merge_words([m[1].encode() for m in plain.values()])
+            self.known.update((w, ids + self.ends[m[2]]) for (w, m), ids in zip(plain.items(), merged))
+        others = list(new.difference(plain))
+        for i in range(0, len(others), self.TOGETHER):
+            part = others[i:i + self.TOGETHER]
+            self.known.update(zip(part, self._encode_words(part)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
