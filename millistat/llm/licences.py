@@ -78,7 +78,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         dice(F.col("own"), t["bigrams"]).alias("dice"), t["name"].alias("licence"))))
     found = (
         docs.select(docs[id_col].alias("doc_id"), F.inline(passages(docs[text_col])))
-        .withColumn("own", bigrams(words(F.col("passage"))))
+        # Exploding an array of one keeps the conditions below from each computing the bigrams again.
+        .select("*", F.explode(F.array(bigrams(words(F.col("passage"))))).alias("own"))
         .where(F.size("own").between(math.ceil(smallest / ratio), math.floor(largest * ratio)))
         .where(F.size(F.filter("own", lambda b: b.isin(anywhere))) >= F.size("own") / ratio)
         .withColumn("best", best)
