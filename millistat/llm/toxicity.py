@@ -69,9 +69,10 @@ class WordKinds(dict):
         return min(max(self.lexicon.get(t, 0) for t in terms_of(word)).bit_length(), 7)
 
     def __missing__(self, written: str) -> int:
-        word = self.EDGES.sub("", written).lower()
+        plain = written.isalpha()
+        word = (written if plain else self.EDGES.sub("", written)).lower()
         support, kind = self.support(word), ADDRESS * (word in SECOND_PERSON)
-        if self.MIXED.search(written):
+        if not plain and self.MIXED.search(written):
             hidden = self.support(re.sub(r"[\W\d_]", "", word.translate(LOOKALIKES)))
             kind |= OBFUSCATED | HIDDEN * (hidden > 0)
             support = max(support, hidden)
