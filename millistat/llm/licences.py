@@ -7,12 +7,21 @@ a coefficient ``d`` if neither is larger than ``(2 - d) / d`` times the other,
 so a passage is only compared with templates of fitting size, and with none if
 it holds too few bigrams known from any template.
 
-All of it is one projection over the documents, in Spark's own functions.
+Notices that stand next to other text, or whose lines begin with comment
+marks, are found by windows of as many words as a template, compared in the
+same way.
+
+All of it is done by projections over the documents, in Spark's own functions.
+Texts without any of a few words, one of which every match must hold, are
+skipped.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +36,49 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def word_pairs(w: Column) -> Column:
+    """The pairs of adjacent words in their order, as 64-bit hashes."""
+    n = F.greatest(F.size(w) - 1, F.lit(0))
+    return F.zip_with(F.slice(w, F.lit(1), n), F.slice(w, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
+
+
 def bigrams(w: Column) -> Column:
     """The distinct pairs of adjacent words, as 64-bit hashes."""
-    n = F.greatest(F.size(w) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(w, F.lit(1), n), F.slice(w, F.lit(2), n), lambda a, b: F.xxhash64(a, b)))
+    return F.array_distinct(word_pairs(w))
+
+
+def dice(own: Column, other: Column) -> Column:
+    """The Dice coefficient of two sets."""
+    return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+
+
+def least_shared(size: int, min_dice: float) -> int:
+    """How many of a template's ``size`` bigrams every match holds, as it has at least those it shares."""
+    return math.ceil(size * min_dice / (2 - min_dice) - 1e-9)
+
+
+def marker_words(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Words of which every match of a template, given as its words, holds at least one.
+
+    Without them, more of the template's bigrams would be missing than may be.
+    """
+    found: list[str] = []
+    for w in sorted(templates, key=len):
+        pairs = set(zip(w, w[1:]))
+        may_miss = len(pairs) - least_shared(len(pairs), min_dice)
+        left = sorted(set(w) - set(found), key=lambda x: (-len(x), x))
+        while pairs and sum(a in found or b in found for a, b in pairs) <= may_miss:
+            found.append(left.pop(0))
+    return found
+
+
+def may_match(text: Column, spark: SparkSession, templates: tuple[tuple[str, str], ...], min_dice: float) -> Column:
+    """Whether the text holds a marker word."""
+    rows = spark.createDataFrame(list(templates), "name string, text string").select(words(F.col("text"))).collect()
+    markers = marker_words([r[0] for r in rows], min_dice)
+    # The array of one keeps the text from being put in lower case for each word.
+    return F.exists(F.array(F.lower(text)), lambda t: functools.reduce(
+        operator.or_, (F.contains(t, F.lit(w)) for w in markers), F.lit(False)))
 
 
 def known_templates(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> list[tuple[str, list[int]]]:
@@ -69,15 +117,13 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     table = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, b)).alias("bigrams")) for name, b in known))
     anywhere = sorted({b for _, own in known for b in own})
 
-    def dice(own: Column, other: Column) -> Column:
-        return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
-
     fits = F.filter(table, lambda t: (F.size(t["bigrams"]) <= F.size("own") * ratio)
                     & (F.size("own") <= F.size(t["bigrams"]) * ratio))
     best = F.array_max(F.transform(fits, lambda t: F.struct(
         dice(F.col("own"), t["bigrams"]).alias("dice"), t["name"].alias("licence"))))
     found = (
-        docs.select(docs[id_col].alias("doc_id"), F.inline(passages(docs[text_col])))
+        docs.where(may_match(docs[text_col], docs.sparkSession, templates, min_dice))
+        .select(docs[id_col].alias("doc_id"), F.inline(passages(docs[text_col])))
         # Exploding an array of one keeps the conditions below from each computing the bigrams again.
         .select("*", F.explode(F.array(bigrams(words(F.col("passage"))))).alias("own"))
         .where(F.size("own").between(math.ceil(smallest / ratio), math.floor(largest * ratio)))
@@ -86,3 +132,62 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     return found.where(F.col("best.dice") >= min_dice).select(
         "doc_id", "kind", "position", F.col("best.licence"), F.col("best.dice"), "passage")
+
+
+def find_embedded_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_dice: float = MIN_DICE,
+                           templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+    """One row per licence notice anywhere in a text, whatever stands before, after or between its lines.
+
+    Windows of as many words as a template are compared with it, each starting
+    at one of its bigrams.  Of overlapping matches the best is returned, with the
+    columns of ``find_licences``: ``kind`` is ``words``, ``position`` that of the
+    first word in the document (from 1), and ``passage`` its words in lower case.
+    """
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
+    spark = docs.sparkSession
+    known = spark.createDataFrame(list(templates), "name string, text string").select(
+        "name", bigrams(words(F.col("text"))), F.size(words(F.col("text")))).collect()
+    known = [r for r in known if r[1]]
+    table = F.array(*(F.struct(
+        F.lit(name).alias("licence"), F.array(*map(F.lit, own)).alias("bigrams"), F.lit(length).alias("length"),
+        F.lit(least_shared(len(own), min_dice)).alias("least")) for name, own, length in known))
+    anywhere = sorted({b for _, own, _ in known for b in own})
+
+    def let(value: Column, then: Callable[[Column], Column]) -> Column:
+        """``then`` of a value that is computed once."""
+        return F.transform(F.array(value), then)[0]
+
+    def matches(t: Column) -> Column:
+        """The windows that match a template."""
+        places = F.transform(F.filter("hits", lambda h: F.array_contains(t["bigrams"], h["pair"])), lambda h: h["at"])
+        # A window can only match if it holds enough of the template's bigrams.
+        starts = let(places, lambda p: F.filter(
+            p, lambda at, i: F.get(p, i + t["least"] - 1) <= at + t["length"] - 2))
+        windows = F.transform(starts, lambda at: let(
+            F.array_distinct(F.slice("pairs", at + 1, t["length"] - 1)), lambda own: F.struct(
+                at.alias("at"), dice(own, t["bigrams"]).alias("dice"), t["length"].alias("length"),
+                t["licence"].alias("licence"))))
+        return F.filter(windows, lambda w: w["dice"] >= min_dice)
+
+    def keep_better(kept: Column, w: Column) -> Column:
+        """Adds a window, or puts it in place of the last one if they overlap and it is better."""
+        last = F.get(kept, F.size(kept) - 1)
+        rank = [F.struct(x["dice"], x["length"], x["licence"]) for x in (w, last)]
+        return F.when((F.size(kept) == 0) | (w["at"] >= last["at"] + last["length"]), F.concat(kept, F.array(w))) \
+            .when(rank[0] > rank[1], F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(w))).otherwise(kept)
+
+    none = F.array().cast("array<struct<at:int,dice:double,length:int,licence:string>>")
+    hits = F.filter(F.transform("pairs", lambda b, i: F.struct(i.alias("at"), b.alias("pair"))),
+                    lambda h: h["pair"].isin(anywhere))
+    return (
+        docs.where(may_match(docs[text_col], spark, templates, min_dice))
+        # Exploding an array of one computes each step once.
+        .select(docs[id_col].alias("doc_id"), F.explode(F.array(words(docs[text_col]))).alias("words"))
+        .select("*", F.explode(F.array(word_pairs(F.col("words")))).alias("pairs"))
+        .select("*", F.explode(F.array(hits)).alias("hits"))
+        .select("doc_id", "words", F.explode(F.array(F.array_sort(F.flatten(F.transform(table, matches))))).alias("found"))
+        .select("doc_id", "words", F.inline(F.aggregate("found", none, keep_better)))
+        .select("doc_id", F.lit("words").alias("kind"), (F.col("at") + 1).alias("position"), "licence", "dice",
+                F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ").alias("passage"))
+    )

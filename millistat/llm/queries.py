@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
 from millistat.llm.language_id import identify_languages, learn_dictionaries
-from millistat.llm.licences import find_licences
+from millistat.llm.licences import find_embedded_licences, find_licences
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.near_dedup import near_duplicates
 from millistat.llm.packing import pack_documents
@@ -102,8 +102,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line and paragraph of the documents that is a licence notice, with the licence it names."""
-    return find_licences(_documents(spark, tables_dir))
+    """Every line and paragraph of the documents that is a licence notice, and every notice within other text."""
+    docs = _documents(spark, tables_dir)
+    return find_licences(docs).union(find_embedded_licences(docs))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

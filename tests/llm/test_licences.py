@@ -2,7 +2,7 @@ import random
 import re
 
 from millistat.llm.licence_templates import TEMPLATES
-from millistat.llm.licences import find_licences
+from millistat.llm.licences import find_embedded_licences, find_licences
 
 
 def bigrams(text):
@@ -61,3 +61,37 @@ def test_tables(spark, data_root):
         got = find_licences(docs)
         assert rows_of(got) == expected([(r.doc_id, r.text) for r in docs.collect()])
         assert "Python" not in got._jdf.queryExecution().toString()
+
+
+def wrapped(text, mark, width=9):
+    w = text.split()
+    return [f"{mark} {' '.join(w[i:i + width])}" for i in range(0, len(w), width)]
+
+
+def test_notices_next_to_other_text(spark):
+    """Files made up for the test, with notices in comments, before clauses and within sentences."""
+    notice = {(name, len(text) > 150): text for name, text in TEMPLATES}
+    mit, gpl, bsd = notice["MIT", True], notice["GPL-3.0", True], notice["BSD", False]
+    cases = [
+        ("\n".join(["// Copyright 2021 Example", "//", *wrapped(mit, "//"), "//", "// The above copyright notice and this permission "
+                    "notice shall be included in all copies or substantial portions of the Software.", "int x;"]), ["MIT"]),
+        ("\n".join(["# example - a tool that does a thing", "# Copyright 2020 Example", "#", *wrapped(gpl, "#"), "#", "# This program "
+                    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY", "import os"]), ["GPL-3.0"]),
+        (bsd + "\n1. Redistributions of source code must retain the above notice, this list of conditions and the following "
+         "disclaimer.\n2. Redistributions in binary form must reproduce it.", ["BSD"]),
+        ("Copyright 2021 Example. Released under the MIT License.", ["MIT"]),
+        ("Copyright 2024 Example Inc. All rights reserved.", ["all-rights-reserved"]),
+        ("All rights reserved. Released under the MIT License. All rights reserved.", ["all-rights-reserved", "MIT", "all-rights-reserved"]),
+        ("The software is of the kind that the license of this program may permit in the end.", []),
+        (None, []), ("", []), ("license", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = find_embedded_licences(docs).orderBy("doc_id", "position").collect()
+    assert [[r.licence for r in found if r.doc_id == i] for i in range(len(cases))] == [names for _, names in cases]
+    assert [(r.position, r.dice, r.passage) for r in found if r.doc_id == 3] == [(4, 1.0, "released under the mit license")]
+
+
+def test_every_template_is_found_within_text(spark):
+    rows = [(i, f"some words {text} and more") for i, (_, text) in enumerate(TEMPLATES)]
+    found = find_embedded_licences(spark.createDataFrame(rows, "doc_id long, text string")).where("dice = 1").collect()
+    assert {(i, name) for i, (name, _) in enumerate(TEMPLATES)} <= {(r.doc_id, r.licence) for r in found}
