@@ -82,15 +82,19 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
                        docs_per_language: int = 400, bytes_per_doc: int = 400) -> tuple[tuple[str, bytes], ...]:
     """A dictionary for each language of ``labelled``, the language with most documents first.
 
-    The dictionaries hold the start of about ``docs_per_language`` documents of
-    each language.  Rows with a null language are left out.
+    The dictionaries hold a piece of about ``docs_per_language`` documents of
+    each language, from a place that a hash of the id chooses, so that openings
+    which many documents share do not fill them.  Rows with a null language are
+    left out.
     """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"),
                            labelled[lang_col].alias("lang")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     parts: dict[str, list[bytes]] = {lang: [] for lang in sorted(sizes, key=lambda x: (-sizes[x], x))}
     sample = bounded_sample(rows, "id", docs_per_language, by="lang")
-    for r in sample.select("id", "lang", F.substring("text", 1, bytes_per_doc).alias("text")).orderBy("id").collect():
+    places = F.greatest(F.length("text") - bytes_per_doc, F.lit(0)) + 1
+    piece = F.substring(F.col("text"), F.pmod(F.xxhash64(F.lit("piece"), "id"), places).cast("int") + 1, F.lit(bytes_per_doc))
+    for r in sample.select("id", "lang", piece.alias("text")).orderBy("id").collect():
         parts[r["lang"]].append(letters(r["text"] or "")[:bytes_per_doc])
     return tuple((lang, b" ".join(texts)) for lang, texts in parts.items() if sum(map(len, texts)) >= 8)
 

@@ -46,3 +46,10 @@ def test_samples_are_bounded_and_stable(spark):
     assert counts["rare"] == 200 and 800 < counts["common"] < 1200
     a, b = (sorted(r.id for r in bounded_sample(x, "id", 100).collect()) for x in (rows, rows.repartition(7)))
     assert a == b
+
+
+def test_dictionaries_hold_more_than_shared_openings(spark):
+    """Texts made up for the test: all start with the same 400 letters."""
+    rows = [(i, "header " * 58 + f"body{chr(97 + i % 26)} " * 400, "en") for i in range(50)]
+    (_, content), = learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert content.count(b"body") > content.count(b"header")
