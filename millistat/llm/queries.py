@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from millistat.llm.bpe import decode_ids, encode_texts
 from millistat.llm.exact_dedup import exact_duplicates
+from millistat.llm.hard_negatives import hard_negatives
 from millistat.llm.language_id import identify_languages, learn_dictionaries
 from millistat.llm.licences import find_embedded_licences, find_licences
 from millistat.llm.line_dedup import drop_repeated_lines
 from millistat.llm.near_dedup import near_duplicates
 from millistat.llm.packing import pack_documents
+from millistat.llm.periodic_runs import periodic_runs
 from millistat.llm.quality import learn_quality, quality_scorer
 from millistat.llm.sampling import held_out
 from millistat.llm.topk_search import exact_top_k
 from millistat.llm.toxicity import learn_toxicity
+from millistat.llm.vector_links import similar_vectors
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +129,49 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = learn_toxicity(docs, training_labels(spark, tables_dir))
     return score(docs.select("doc_id", "text"), "text", "score").select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all runs and of what is left."""
+    runs = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    line = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return runs.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled embeddings."""
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links to near copies of the same label."""
+    return similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+NEAR_COPIES_OF_VECTORS_SQL = """
+with recursive v as (
+    select vec_id, label, embedding::double[] as e
+    from embeddings
+    where label is not null and embedding is not null
+      and len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0
+      and len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links as (
+    select a.vec_id as a, b.vec_id as b
+    from v a join v b on a.label = b.label and a.vec_id <> b.vec_id and len(a.e) = len(b.e)
+    where list_cosine_similarity(a.e, b.e) >= 0.98),
+reached as (
+    select vec_id as start, vec_id as at from embeddings
+    union
+    select r.start, l.b from reached r join links l on l.a = r.at)
+select r.start as vec_id, (select count(*) from links where a = r.start) as n_links,
+       min(r.at) as component_id, r.start = min(r.at) as kept
+from reached r group by r.start
+"""
