@@ -26,13 +26,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from millistat.llm.batches import record_batch, text_slices, texts
+from millistat.llm.batches import ENTRY_BYTES, REMEMBERED_BYTES, record_batch, text_slices, texts
 from millistat.llm.bpe import Vocabulary
 
 #: A window closes once it holds so many sequences' worth of tokens; so many items stay for the next one.
 WINDOW_SEQUENCES = 512
 CARRIED_ITEMS = 256
-REMEMBERED_WORDS = 400_000
 
 
 class WordIds:
@@ -57,6 +56,9 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)).encode(), re.IGNORECASE) if special else None
         self.mark = int(self._ids([self.MARK])[0])
         self.ends = {"": b"", ".": self._ids([b"."]).tobytes(), ",": self._ids([b","]).tobytes()}
         self.merges = Vocabulary(path)
@@ -75,16 +77,21 @@ class WordIds:
         flat, marks = ids.tobytes(), (4 * marks).tolist()
         return [flat[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(flat)])]
 
-    @staticmethod
-    def pieces(text: str) -> list[bytes]:
-        """The text cut at ASCII white space, in lower case unless combining accents could change with it."""
+    def pieces(self, text: str) -> list[bytes]:
+        """The text cut at ASCII white space, in lower case.
+
+        A text is left as written if combining accents could change with it, or
+        if it holds a special token in any case, as those must match exactly.
+        """
         raw = text.encode()
-        return (raw if b"\xcc" in raw or b"\xcd" in raw else raw.lower()).split()
+        as_written = b"\xcc" in raw or b"\xcd" in raw or self.special and self.special.search(raw)
+        return (raw if as_written else raw.lower()).split()
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         split = [self.pieces(t) for t in batch]
         new = set().union(*split).difference(self.known)
         plain = {w: m for w in new if (m := self.PLAIN.fullmatch(w.decode()))}
@@ -95,6 +102,7 @@ class WordIds:
         for i in range(0, len(others), self.TOGETHER):
             part = others[i:i + self.TOGETHER]
             self.known.update(zip(part, self._encode_words(part)))
+        self.held += sum(len(w) + len(self.known[w]) + ENTRY_BYTES for w in new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -14,7 +14,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 ODD = ["", None, " ", "\n\n", "It's  THE end", "ΣΑΣ Σ İstanbul", "é ́x", "a\tb\x0bc\x1cd\x85e f g",
        "H\u0331 h\u0331 J\u030c T\u0308 I\u0307", "a \x01 b\x01c \x01", "(x). y-z.,",
-       "<|endoftext|> x<|startoftext|>y", "日本語 12345", "don't'll", "x" * 3000, "word " * 30_000]
+       "<|endoftext|> x<|startoftext|>y", "a <|ENDOFTEXT|> B", "<|StartOfText|>Word <|endoftext|> WORD", "<|endoftext |>", "日本語 12345", "don't'll", "x" * 3000, "word " * 30_000]
 
 
 def test_ids_match_the_tokenizers_library(data_root):
