@@ -152,6 +152,8 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = batch.slice(i, 1).to_pylist()[0]
+                    if row["width"] != row["a_width"]:
+                        continue
                     if row["block"] != last:
                         last, shard = row["block"], Shard(row)
                     ids, labels, matrix = unpacked(row, "a_")
@@ -178,14 +180,13 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     shards = blocks(vectors, VECTORS_PER_SHARD)
     asked = blocks(anchors, per_block).select(*(F.col(c).alias(f"a_{c}") for c in BLOCK.names))
-    same_width = F.col("width") == F.col("a_width")
     # Blocks of anchors against blocks of all vectors: a few rows on either side, each a whole matrix.
-    best = materialize(find(shards.crossJoin(asked).where(same_width), positives).select(
+    best = materialize(find(shards.crossJoin(asked), positives).select(
         "anchor", "rank", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")))
     found = best.groupBy(F.expr(f"anchor div {per_block}").alias("of_block")).agg(F.collect_list(
         F.struct("anchor", "rank", F.col("positive_score").alias("score"))).alias("found"))
     asked = asked.join(found, F.col("a_block") == F.col("of_block")).drop("of_block")
-    close = find(shards.crossJoin(asked).where(same_width), negatives)
+    close = find(shards.crossJoin(asked), negatives)
     return close.join(best.withColumnRenamed("rank", "positive"), ["anchor", "positive"]).select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("vec_id").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"))
