@@ -15,20 +15,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millistat.llm.batches import record_batch, text_slices, texts
+from millistat.llm.batches import ENTRY_BYTES, REMEMBERED_BYTES, add_text_values, record_batch, text_slices, texts
 from millistat.llm.perfect_hash import mixed
 from millistat.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 16
 NGRAM_SIZES = (2, 3, 4)
 FACTOR = np.uint64(0x100000001B3)
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 200
 
 #: Stands for a word that repeats the one before it, as filler text does.
 AGAIN = "\x02again"
@@ -111,33 +108,35 @@ class WordWeights(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        self.weights, self.held = weights, 0
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) > REMEMBERED_WORDS:
+    def total(self, words: list[str]) -> float:
+        """The sum over all words of a text."""
+        if self.held > REMEMBERED_BYTES:
             self.clear()
-        if new := [w for w in words if w not in self]:
+            self.held = 0
+        if new := [w for w in set(words) if w not in self]:
             owner, rows = subwords(new)
             self.update(zip(new, (np.bincount(owner, self.weights[rows]) / np.bincount(owner)).tolist()))
+            self.held += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        return sum(map(self.__getitem__, words))
 
 
-def quality_scorer(weights: np.ndarray, bias: float) -> Callable[[Column], Column]:
-    """A column function: the probability that a text is of good quality, from its whole length.
+def quality_scorer(weights: np.ndarray, bias: float) -> Callable[[DataFrame, str, str], DataFrame]:
+    """A function ``(docs, text_col, score_col) -> docs`` that adds the probability that a text is of good quality.
 
-    A null text counts as empty; a text without words gets the score of the bias alone.
+    Whole texts count.  A null text counts as empty; a text without words gets the score of the bias alone.
     """
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def prepare() -> Callable[[str], float]:
         known = WordWeights(weights)
-        for batch in batches:
-            logits = []
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                split = [words_of(t or "") for t in batch[start:start + TEXTS_AT_ONCE]]
-                known.learn(set().union(*split))
-                logits += [sum(map(known.__getitem__, words)) / max(len(words), 1) + bias for words in split]
-            yield pd.Series(1 / (1 + np.exp(-np.array(logits, float))))
-
-    return score
+
+        def score(text: str) -> float:
+            words = words_of(text)
+            return float(1 / (1 + np.exp(-known.total(words) / max(len(words), 1) - bias)))
+
+        return score
+
+    return lambda docs, text_col, score_col: add_text_values(docs, text_col, score_col, prepare)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, id_col: str = "doc_id",

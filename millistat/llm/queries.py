@@ -114,7 +114,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; those below 0.3 are rejected."""
     docs = _documents(spark, tables_dir)
     score = quality_scorer(*learn_quality(docs, training_labels(spark, tables_dir)))
-    return docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), score("text").alias("score")) \
+    return score(docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "text"), "text", "score").drop("text") \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 

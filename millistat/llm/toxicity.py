@@ -11,125 +11,40 @@ and the last fold calibrates the scores of trees grown on the others.
 from __future__ import annotations
 
 import functools
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millistat.llm.batches import record_batch, text_slices, texts
+from millistat.llm.batches import add_text_values
 from millistat.llm.sampling import bounded_sample
+from millistat.llm.toxic_features import WordKinds, document_terms, features
 from millistat.session import materialize
 
-#: Words that address someone, in English, German, French and Spanish.
-SECOND_PERSON = frozenset(
-    "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tus usted ustedes".split())
-
-#: Digits and signs written in place of letters.
-LOOKALIKES = str.maketrans("013457@$!|+", "oieastasiit")
-
-BEGINNINGS = (4, 5, 6)
-NEAR_WORDS = 3
 FOLDS = 5
 MIN_TOXIC_DOCS = 3
 MIN_TOXIC_SHARE = 0.6
-MAX_LEXICON = 20_000
 #: How far scores move towards the share of toxic documents, as a calibration step may rest on few of them.
 SHRINK = 0.02
-REMEMBERED_WORDS = 400_000
-
-ADDRESS, OBFUSCATED, CAPITALS, HIDDEN = 1, 2, 4, 8
-#: The upper bits of a word's flags: how many toxic documents support it, as a power of two up to 2**7.
-SUPPORT = 4
-N_FEATURES = 11
-
-
-def terms_of(word: str) -> tuple[str, ...]:
-    """The lexicon entries a lower-case word can match: itself and its beginnings."""
-    return (word, *(word[:n] + "*" for n in BEGINNINGS if n < len(word)))
-
-
-class WordKinds(dict):
-    """A byte of flags for each word as written, remembered once found; ``lexicon`` maps terms to toxic documents."""
-
-    EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-    MIXED = re.compile(r"[^\W\d_][\d@$!|+*._-]+[^\W\d_]")
-
-    def __init__(self, lexicon: dict[str, int]):
-        super().__init__()
-        self.lexicon = lexicon
-
-    def support(self, word: str) -> int:
-        return min(max(self.lexicon.get(t, 0) for t in terms_of(word)).bit_length(), 7)
-
-    def __missing__(self, written: str) -> int:
-        plain = written.isalpha()
-        word = (written if plain else self.EDGES.sub("", written)).lower()
-        support, kind = self.support(word), ADDRESS * (word in SECOND_PERSON)
-        if not plain and self.MIXED.search(written):
-            hidden = self.support(re.sub(r"[\W\d_]", "", word.translate(LOOKALIKES)))
-            kind |= OBFUSCATED | HIDDEN * (hidden > 0)
-            support = max(support, hidden)
-        if len(word) > 2 and written.isupper():
-            kind |= CAPITALS
-        self[written] = kind | support << SUPPORT
-        return self[written]
-
-
-def features(text: str, kinds: WordKinds) -> list[float]:
-    """The dense features of a whole text; all zero for a text without words."""
-    words = text.split()
-    if not words:
-        return [0.0] * N_FEATURES
-    if len(kinds) > REMEMBERED_WORDS:
-        kinds.clear()
-    flags = np.frombuffer(bytes(map(kinds.__getitem__, words)), np.uint8)
-    support = flags >> SUPPORT
-    places = np.flatnonzero(support)
-    address = np.cumsum(np.r_[0, (flags & ADDRESS) > 0])
-    close = address[np.minimum(places + NEAR_WORDS + 1, len(flags))] > address[np.maximum(places - NEAR_WORDS, 0)]
-    n, chars = len(words), len(text)
-    return [float(support.max()), len(places) / n, float(np.log1p(len(places))), float(np.log1p(close.sum())), close.sum() / n,
-            np.count_nonzero(flags & HIDDEN) / n, np.count_nonzero(flags & OBFUSCATED) / n,
-            np.count_nonzero(flags & CAPITALS) / n, (text.count("!") + text.count("?")) / chars,
-            (text.count(".") + text.count(",")) / chars, float(np.log1p(n))]
-
-
-def feature_column(lexicon: dict[str, int]) -> Callable[[str], Column]:
-    """A column function for the features of a text; a null text counts as empty."""
-    @F.pandas_udf("array<double>")
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+
+
+def with_features(docs: DataFrame, text_col: str, new_col: str, lexicon: dict[str, int]) -> DataFrame:
+    """``docs`` with a vector of the features of each text."""
+    def prepare() -> Callable[[str], list[float]]:
         kinds = WordKinds(lexicon)
-        for batch in batches:
-            yield pd.Series([features(t or "", kinds) for t in batch], dtype=object)
+        return lambda text: features(text, kinds)
 
-    return compute
+    return add_text_values(docs, text_col, new_col, prepare, many=True).withColumn(new_col, array_to_vector(new_col))
 
 
-def learn_lexicons(labelled: DataFrame) -> list[dict[str, int]]:
-    """Terms of ``labelled(label, text, fold)`` found almost only in toxic documents, with the number of those.
+def learn_lexicons(labelled: DataFrame, max_terms: int) -> list[dict[str, int]]:
+    """Up to ``max_terms`` terms of ``labelled(label, text, fold)`` found almost only in toxic documents, with the number of those.
 
     The first lexicons leave out one fold each; the last one is of all folds.
     """
-    schema = pa.schema([("label", pa.int32()), ("fold", pa.int32()), ("term", pa.string())])
-
-    def document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_at=2):
-            labels, folds, found = [], [], []
-            for label, fold, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts(part.column(2))):
-                words = {WordKinds.EDGES.sub("", w) for w in set(text.lower().split())}
-                terms = {t for w in words if w for t in terms_of(w)}
-                labels += [label] * len(terms)
-                folds += [fold] * len(terms)
-                found += terms
-            yield record_batch(schema, labels, folds, found)
-
     others = [F.lit(True) if f == FOLDS else F.col("fold") != f for f in range(FOLDS + 1)]
     counts = labelled.select("label", "fold", "text").mapInArrow(document_terms, "label int, fold int, term string") \
         .groupBy("term").agg(*(F.sum(F.when(o, F.col("label"))).alias(f"toxic{f}") for f, o in enumerate(others)),
@@ -137,13 +52,13 @@ def learn_lexicons(labelled: DataFrame) -> list[dict[str, int]]:
     support = [F.when((F.col(f"toxic{f}") >= MIN_TOXIC_DOCS) & (F.col(f"toxic{f}") >= MIN_TOXIC_SHARE * F.col(f"n{f}")),
                       F.col(f"toxic{f}")).otherwise(0).alias(f"s{f}") for f in range(FOLDS + 1)]
     found = counts.select("term", *support, f"toxic{FOLDS}").where(F.greatest(*(f"s{f}" for f in range(FOLDS + 1))) > 0) \
-        .orderBy(F.desc(f"toxic{FOLDS}"), "term").limit(MAX_LEXICON).collect()
+        .orderBy(F.desc(f"toxic{FOLDS}"), "term").limit(max_terms).collect()
     return [{r["term"]: r[f"s{f}"] for r in found if r[f"s{f}"]} for f in range(FOLDS + 1)]
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> Callable[[DataFrame, str, str], DataFrame]:
-    """Fit the classifier on about ``max_rows`` of the labelled documents.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_terms: int = 20_000,
+                   n_trees: int = 20, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Callable[[DataFrame, str, str], DataFrame]:
+    """Fit ``n_trees`` trees on about ``max_rows`` of the labelled documents and the ``max_terms`` best known toxic terms.
 
     ``labels`` holds ids and labels 0 or 1; rows with a null in either are left
     out.  Returns a function ``(docs, text_col, score_col) -> docs`` that adds the
@@ -156,17 +71,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, i
     rows = materialize(
         docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).join(sample, "id")
         .select("label", "text", F.pmod(F.xxhash64(F.lit("fold"), "id"), F.lit(FOLDS)).cast("int").alias("fold")))
-    *others, lexicon = learn_lexicons(rows)
-    column = feature_column(lexicon)
+    *others, lexicon = learn_lexicons(rows, max_terms)
     known = materialize(functools.reduce(DataFrame.union, (
-        rows.where(F.col("fold") == fold).select("fold", F.col("label").cast("double").alias("label"), array_to_vector(
-            feature_column(own)("text")).alias("features")) for fold, own in enumerate(others))).coalesce(4))
+        with_features(rows.where(F.col("fold") == fold), "text", "features", own).select(
+            "fold", F.col("label").cast("double").alias("label"), "features") for fold, own in enumerate(others))).coalesce(4))
     train, calibrate = known.where(F.col("fold") < FOLDS - 1), known.where(F.col("fold") == FOLDS - 1)
     share = rows.agg(F.avg("label")).first()[0] or 0.0
     if any(part.select("label").distinct().count() < 2 for part in (train, calibrate)):
         return lambda docs, text_col, score_col: docs.withColumn(score_col, F.lit(float(share)))
 
-    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.5, minInstancesPerNode=5, seed=1,
+    trees = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.5, minInstancesPerNode=5, seed=1,
                           predictionCol="__class").setRawPredictionCol("__raw").setProbabilityCol("__probability").fit(train)
     raw = F.element_at(vector_to_array("__raw"), 2)
     steps = IsotonicRegression(featuresCol="__margin", labelCol="label").fit(
@@ -175,8 +89,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, i
     steps.setFeaturesCol("__margin").setPredictionCol("__calibrated")
 
     def score(docs: DataFrame, text_col: str, score_col: str) -> DataFrame:
-        columns = [docs[c] for c in docs.columns if c != score_col]
-        found = trees.transform(docs.withColumn("__features", array_to_vector(column(docs[text_col].cast("string")))))
+        columns = [f"`{c}`" for c in docs.columns if c != score_col]
+        found = trees.transform(with_features(docs, text_col, "__features", lexicon))
         found = steps.transform(found.withColumn("__margin", raw))
         return found.select(*columns, (F.col("__calibrated") * (1 - SHRINK) + share * SHRINK).alias(score_col))
 

@@ -30,9 +30,9 @@ def test_odd_texts_and_labels(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     labels = docs.selectExpr("doc_id", "label as quality", "'x' as text")
     scorer = quality_scorer(*learn_quality(docs, labels))
-    got = docs.select("doc_id", "text", scorer("text").alias("score")).collect()
+    got = scorer(docs, "text", "score").collect()
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
     assert {r.score for r in got if not r.text} == {next(r.score for r in got if r.text == "")}
-    assert docs.limit(0).select(scorer("text")).collect() == []
+    assert scorer(docs.limit(0), "text", "score").collect() == []
     nothing = quality_scorer(*learn_quality(docs, labels.limit(0)))
-    assert {r[0] for r in docs.select(nothing("text")).collect()} == {0.5}
+    assert {r["label"] for r in nothing(docs, "text", "label").collect()} == {0.5}

@@ -1,5 +1,6 @@
 from millistat.llm.queries import document_toxicity
-from millistat.llm.toxicity import N_FEATURES, WordKinds, features, learn_toxicity
+from millistat.llm.toxic_features import N_FEATURES, WordKinds, features
+from millistat.llm.toxicity import learn_toxicity
 
 
 def test_features():
