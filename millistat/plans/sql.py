@@ -410,3 +410,13 @@ m AS (SELECT event_date, api_type, h, quantile_cont(millis, 0.5) AS ms FROM c GR
 SELECT event_date, api_type, list(ms ORDER BY h) AS values
 FROM slots LEFT JOIN m USING (event_date, api_type, h) GROUP BY ALL
 """
+
+NIGHTLY_REPORT_RUNS_SQL = f"""
+WITH calls AS ({LOG_TO_CALLS_TABLE_SQL}),
+arrived AS (SELECT l.ingest_ts::DATE AS run_date, c.event_ts::DATE AS event_date, c.api_type, c.millis
+                 FROM calls c JOIN latency_log l USING (line_id)),
+runs AS (SELECT DISTINCT run_date, event_date, api_type FROM arrived)
+SELECT r.run_date, r.event_date, r.api_type, count(*) AS calls, median(a.millis) AS median_ms
+FROM runs r JOIN arrived a ON a.event_date = r.event_date AND a.api_type = r.api_type AND a.run_date <= r.run_date
+GROUP BY ALL
+"""

@@ -1,8 +1,7 @@
 """Versioned tables: every write is a new folder, numbered after those before it.
 
 A table folder holds ``snapshot-<number>-<id>`` subfolders, each a complete
-table, and ``batch-<number>-<id>`` subfolders, each holding rows merged into the
-table since.  A folder counts once Spark's job commit has written its
+table.  A folder counts once Spark's job commit has written its
 ``_SUCCESS`` marker.  A job stopped half-way leaves an uncommitted folder that
 readers never see, and its rerun writes a fresh one, so reruns never duplicate
 or lose rows.  Nothing is deleted: superseded folders stay until their owner
@@ -12,13 +11,9 @@ removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PREFIX = "snapshot-"
-BATCH_PREFIX = "batch-"
 MARKER = "_SUCCESS"
 
 
@@ -32,8 +27,8 @@ def _number(path: str) -> int:
     return int(path.rpartition("/")[2].split("-")[1])
 
 
-def _folders(spark: SparkSession, table_dir: str, prefixes: tuple[str, ...], committed: bool = True) -> list[str]:
-    """Folders of a table whose names start with one of ``prefixes``, in the order of their numbers."""
+def _folders(spark: SparkSession, table_dir: str, committed: bool = True) -> list[str]:
+    """Snapshot folders of a table in the order of their numbers."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -41,7 +36,7 @@ def _folders(spark: SparkSession, table_dir: str, prefixes: tuple[str, ...], com
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefixes):
+        if status.isDirectory() and name.startswith(PREFIX):
             if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
                 found.append(f"{table_dir.rstrip('/')}/{name}")
     return sorted(found, key=lambda path: (_number(path), path))
@@ -49,7 +44,7 @@ def _folders(spark: SparkSession, table_dir: str, prefixes: tuple[str, ...], com
 
 def committed_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed snapshot folders of a table, oldest first."""
-    return _folders(spark, table_dir, (PREFIX,))
+    return _folders(spark, table_dir)
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
@@ -57,10 +52,10 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return snaps[-1] if snaps else None
 
 
-def new_snapshot_path(spark: SparkSession, table_dir: str, prefix: str = PREFIX, name: str | None = None) -> str:
+def new_snapshot_path(spark: SparkSession, table_dir: str) -> str:
     """The next folder of a table; numbers do not depend on any machine's clock."""
-    last = max(map(_number, _folders(spark, table_dir, (PREFIX, BATCH_PREFIX), committed=False)), default=0)
-    return f"{table_dir.rstrip('/')}/{prefix}{last + 1:015d}-{name or uuid.uuid4().hex[:12]}"
+    last = max(map(_number, _folders(spark, table_dir, committed=False)), default=0)
+    return f"{table_dir.rstrip('/')}/{PREFIX}{last + 1:015d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by=(), fmt: str = "parquet",
@@ -100,41 +95,3 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schem
             spark.conf.unset(LISTING_PARALLELISM)
         else:
             spark.conf.set(LISTING_PARALLELISM, before)
-
-
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed batch folders of a table, oldest first."""
-    return _folders(spark, table_dir, (BATCH_PREFIX,))
-
-
-def write_batch(rows: DataFrame, table_dir: str, name: str | None = None) -> str:
-    """Add ``rows`` to a table as a batch of their own; return its folder.
-
-    A batch with a ``name`` that was committed before is not written again.
-    """
-    spark = rows.sparkSession
-    for path in committed_batches(spark, table_dir) if name else ():
-        if path.endswith(f"-{name}"):
-            return path
-    path = new_snapshot_path(spark, table_dir, BATCH_PREFIX, name)
-    rows.withColumn("_batch", F.lit(_number(path))).write.parquet(path)
-    return path
-
-
-def read_merged(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> DataFrame:
-    """The newest snapshot with all later batches merged in: of each ``key`` the row written last."""
-    full = committed_snapshots(spark, table_dir)[-1:]
-    batches = [b for b in committed_batches(spark, table_dir) if not full or _number(b) > _number(full[0])]
-    if not full and not batches:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, _batch bigint").parquet(*full, *batches)
-    if len(full) + len(batches) > 1:
-        others = [c for c in rows.columns if c not in (*key, "_batch")]
-        newest = F.max(F.struct(F.coalesce("_batch", F.lit(0)).alias("_batch"), *others)).alias("_row")
-        rows = rows.groupBy(*key).agg(newest).select(*key, *(F.col("_row")[c].alias(c) for c in others))
-    return rows.drop("_batch")
-
-
-def compact(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> None:
-    """Write the merged table as a new snapshot, so that readers no longer open the batches before it."""
-    write_snapshot(read_merged(spark, table_dir, key, schema), table_dir)

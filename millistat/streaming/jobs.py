@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from millistat.functions.calendar import with_calendar
 from millistat.functions.grammar import PHRASE
 from millistat.operators.calls import parse_log_lines
-from millistat.operators.joins import broadcast_if_small
 from millistat.operators.stats import histogram_stats, latency_histogram, rollup_histogram
 from millistat.operators.topk import top_days
-from millistat.plans.ingest import CALLS_COLUMNS, CALLS_SCHEMA, FEED_SCHEMA, csv_calls, feed_batch
-from millistat.session import job_dir
+from millistat.plans.ingest import CALLS_COLUMNS, CALLS_SCHEMA, csv_calls, upsert_calls
+from millistat.session import job_dir, materialize
+from millistat.sources import appended
+from millistat.sources.appended import add_counts, append, newest_calls
 from millistat.sources.csv_text import csv_records
 from millistat.sources.tables import as_wall_clock, table_path, valid_feed_rows
-from millistat.sources.versioned import committed_batches, read_latest, read_merged, write_batch, write_snapshot
+from millistat.sources.versioned import read_latest, write_snapshot
+
+DAILY_SCHEMA = "run bigint, event_date date, api_type string, median_ms double, min_ms bigint, max_ms bigint, month date"
 
-DAILY_SCHEMA = "event_date date, api_type string, median_ms double, min_ms bigint, max_ms bigint"
 
 def stream_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over parquet at ``path`` (a folder, a glob or a single file).
@@ -91,22 +93,23 @@ def daily_stats(spark: SparkSession, source: str, folder: str, trigger=None) ->
 
     There is no watermark: a line arriving weeks late still updates its day.
     Each micro-batch adds how often every duration occurred per day and API,
-    then recomputes and writes only the days it touched.  Both are named after
-    the batch, so a batch replayed after a restart counts once.
+    then computes and appends the days it touched.  Counts carry the number of
+    their batch, so a batch replayed after a restart counts once.
     """
     counts, table, keys = f"{folder}/counts", f"{folder}/table", ["event_date", "api_type"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        session, name = batch.sparkSession, f"stream{batch_id}"
-        added = write_batch(latency_histogram(batch, keys), counts, name)
-        days = broadcast_if_small(session.read.parquet(added).select("event_date").distinct())
-        known = session.read.parquet(*committed_batches(session, counts)).join(days, "event_date", "left_semi")
-        write_batch(histogram_stats(rollup_histogram(known, keys), keys, ["median", "min", "max"]), table, name)
+        run = F.lit(batch_id).cast("bigint").alias("run")
+        known = add_counts(materialize(latency_histogram(batch, keys).select(run, "*")), counts)
+        stats = histogram_stats(rollup_histogram(known, keys), keys, ["median", "min", "max"])
+        append(stats.select(run, "*", F.trunc("event_date", "month").alias("month")), table, "month")
 
     lines = stream_parquet(spark, source).select("EventDate", "EventComments")
     calls = with_calendar(parse_log_lines(lines, PHRASE)).select(*keys, "millis")
     _run(calls.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(update), trigger)
-    return read_merged(spark, table, keys, DAILY_SCHEMA)
+    last = F.max(F.struct("run", "median_ms", "min_ms", "max_ms")).alias("row")
+    return spark.read.schema(DAILY_SCHEMA).parquet(table).groupBy(*keys).agg(last).select(
+        *keys, "row.median_ms", "row.min_ms", "row.max_ms")
 
 
 def csv_file_ingest(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
@@ -120,18 +123,17 @@ def csv_file_ingest(spark: SparkSession, source: str, folder: str, trigger=None)
 def feed_upsert(spark: SparkSession, source: str, folder: str, trigger=None) -> DataFrame:
     """Merge the call feed into the calls table continuously, one row per call id.
 
-    Each micro-batch writes its own rows under its number and keeps no state:
-    reading takes the newest row of each call id, and a batch replayed after a
-    restart finds itself committed already.
+    Each micro-batch appends only its new and changed calls and keeps no state,
+    so a batch replayed after a restart changes nothing.
     """
     table = f"{folder}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(feed_batch(batch), table, f"stream{batch_id}")
+        upsert_calls(batch, table)
 
     rows = as_wall_clock(stream_parquet(spark, source), "event_ts")
     _run(rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(merge), trigger)
-    return read_merged(spark, table, ["call_id"], FEED_SCHEMA)
+    return newest_calls(spark.read.schema(appended.CALLS_SCHEMA).parquet(table))
 
 
 def slowest_days(spark: SparkSession, source: str, folder: str, k: int = 5, trigger=None) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from millistat.plans import export, ingest
-from millistat.sources import versioned
+from millistat.sources import appended, versioned
 from millistat.sources.csv_files import read_log_files
 from millistat.operators.calls import parse_log_lines
 from millistat.streaming import jobs
@@ -15,14 +15,14 @@ def test_upsert_replaces_and_adds(spark, scratch):
     table = os.path.join(scratch, "calls")
     rows = [("2024-01-01 00:00:00", "API 1", 1), ("2024-01-01 00:00:00", "API 2", 2)]
     first = calls_df(spark, rows)
-    ingest.upsert_calls(spark, first, table)
-    ingest.upsert_calls(spark, first, table)  # a rerun changes nothing
-    assert ingest.upsert_calls(spark, first.where("call_id = 0"), table).count() == 2
+    ingest.upsert_calls(first, table)
+    ingest.upsert_calls(first, table)  # a rerun changes nothing
+    assert ingest.upsert_calls(first.where("call_id = 0"), table).count() == 2
     later = spark.createDataFrame(
         [(1, first.first().event_ts, "API 2", 20), (5, first.first().event_ts, "API 5", 5),
          (6, None, "API 6", 6)],
         "call_id bigint, event_ts timestamp_ntz, api_type string, millis bigint")
-    got = {r.call_id: r.millis for r in ingest.upsert_calls(spark, later, table).collect()}
+    got = {r.call_id: r.millis for r in ingest.upsert_calls(later, table).collect()}
     assert got == {0: 1, 1: 20, 5: 5}
 
 
@@ -62,20 +62,27 @@ def test_grid_json_keeps_nulls(spark, sf001):
     assert out.count() == out.select("api_type", "year").distinct().count() * 12
 
 
-def test_a_batch_writes_only_its_own_rows(spark, scratch):
+def test_a_batch_touches_only_its_blocks_and_changes(spark, scratch):
     table = os.path.join(scratch, "calls")
     calls = calls_df(spark, [("2024-01-01 00:00:00", f"API {i}", i) for i in range(50)])
-    ingest.upsert_calls(spark, calls, table)
-    small = calls.where("call_id = 3").withColumn("millis", F.lit(99).cast("bigint"))
-    merged = ingest.upsert_calls(spark, small, table)
-    batches = sorted(f for f in os.listdir(table) if f.startswith(versioned.BATCH_PREFIX))
-    assert spark.read.parquet(os.path.join(table, batches[-1])).count() == 1
+
+    def files():
+        return {os.path.join(at, f) for at, _, found in os.walk(table) for f in found if f.endswith(".parquet")}
+
+    appended.merge_calls(calls, table, ids_per_block=10)
+    before = files()
+    assert {os.path.basename(os.path.dirname(f)) for f in before} == {f"block={i}" for i in range(5)}
+    changed = calls.where("call_id in (3, 4)").withColumn("millis", F.when(F.col("call_id") == 3, 99).otherwise(F.col("millis")))
+    merged = appended.merge_calls(changed, table, ids_per_block=10)
     want = {i: 99 if i == 3 else i for i in range(50)}
     assert {r.call_id: r.millis for r in merged.collect()} == want
-    versioned.compact(spark, table, ["call_id"], ingest.FEED_SCHEMA)
-    ingest.upsert_calls(spark, calls.where("call_id = 4"), table)
-    again = versioned.read_merged(spark, table, ["call_id"], ingest.FEED_SCHEMA)
-    assert {r.call_id: r.millis for r in again.collect()} == want
+    new = files() - before
+    assert {os.path.basename(os.path.dirname(f)) for f in new} == {"block=0"}
+    assert [r.call_id for r in spark.read.parquet(*new).collect()] == [3]
+    appended.merge_calls(changed, table, ids_per_block=10)
+    assert files() == before | new
+    back = appended.merge_calls(calls.where("call_id = 3"), table, ids_per_block=10)  # the first value again
+    assert {r.call_id: r.millis for r in back.collect()} == {i: i for i in range(50)}
 
 
 def test_a_log_without_calls_gives_an_empty_table(spark, scratch):

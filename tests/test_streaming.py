@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millistat.operators.calls import parse_log_lines
 from millistat.operators.topk import slowest_days
 from millistat.plans.latency import daily_stats
-from millistat.sources import versioned
 from millistat.streaming import jobs
 
 from helpers import calls_df
@@ -72,8 +71,8 @@ def test_daily_stats_rewrite_only_touched_days(spark, scratch):
     jobs.daily_stats(spark, _landed(src), out)
     _land(_lines(spark, BATCH_2[:1]), src, "b2")
     assert jobs.daily_stats(spark, _landed(src), out).count() == 2
-    last = versioned.committed_batches(spark, os.path.join(out, "table"))[-1]
-    assert [(r.event_date, r.median_ms) for r in spark.read.parquet(last).collect()] == [(dt.date(2024, 1, 1), 200.0)]
+    written = spark.read.parquet(os.path.join(out, "table")).where("run = 1")
+    assert [(r.event_date, r.median_ms) for r in written.collect()] == [(dt.date(2024, 1, 1), 200.0)]
 
 
 def test_feed_upsert_and_slowest_days(spark, scratch):
