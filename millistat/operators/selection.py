@@ -16,6 +16,8 @@ Answering many requests at once uses only equi-joins:
 * Only the (at most two) boundary days of a request need raw calls, and the
   join key includes that day, so no other call is ever paired with the
   request.
+* Counts and slowest days are also kept for many days at once, so that a long
+  range costs a request no more than a few rows per API.
 * The API match is an equi-join on a ``(wildcard, api)`` key: every row
   offers its own key and the wildcard; a request lists its included keys, or
   only the wildcard when it includes every API.
@@ -27,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millistat.operators.catalogue import date_bounds
@@ -94,9 +96,44 @@ def _request_keys(include: Column) -> Column:
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def _keyed(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each request once per key that it lists."""
+    return requests.select(*REQUEST_COLUMNS, *columns).withColumn("k", F.explode(_request_keys(F.col("include_apis"))))
+
+
+def _edge_calls(calls: DataFrame, req_k: DataFrame, match: Sequence[str], dedup_by: str | None,
+                unit: str = "day") -> DataFrame:
+    """The calls that a request keeps on the first and last day (or month) of its range.
+
+    ``calls`` carry their day or month as ``event_date``.
+    """
+    bounds = F.array_distinct(F.filter(F.array(_unit_of("range_start", unit), _unit_of("range_end", unit)), lambda d: d.isNotNull()))
+    edges = req_k.withColumn("event_date", F.explode(bounds))
+    small = fits_broadcast(edges)
+    if dedup_by:
+        # A projection of the checked request rows; a semi-join needs no
+        # distinct days on its build side.
+        days = edges.select("event_date")
+        calls = calls.join(F.broadcast(days) if small else days, "event_date", "left_semi").dropDuplicates([dedup_by])
+    return (
+        calls.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
+        .join(F.broadcast(edges) if small else edges, ["k", "event_date", *match])
+        .where(
+            is_selected(F.col("api_type"), exclude=F.col("exclude_apis"))
+            & in_range(F.col("event_ts"), F.col("range_start"), F.col("range_end"))
+        )
+    )
+
+
+def _unit_of(ts: str, unit: str = "day") -> Column:
+    """The day, or first day of the month, that a time lies in."""
+    day = F.col(ts).cast("date")
+    return day if unit == "day" else F.trunc(day, unit)
+
+
 def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
                 keys: Sequence[str] = (), match: Sequence[str] = (),
-                carry: Sequence[str] = (), dedup_by: str | None = None) -> DataFrame:
+                carry: Sequence[str] = (), dedup_by: str | None = None, unit: str = "day") -> DataFrame:
     """Measures per (request, day, API, keys) over the calls each request keeps.
 
     ``calls`` has ``event_ts``, ``api_type``, ``millis`` and the ``keys`` and
@@ -107,22 +144,23 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     boundary-day calls.  Output: ``request_id, *carry, event_date,
     api_type, *keys`` and the measure columns.
 
+    With ``unit`` "month", everything above goes by months instead of days, and
+    ``event_date`` is the first day of the month.
+
     With ``dedup_by``, ``calls`` may hold copies of a call (rows equal in
     that column, and then in every column) and each call counts once.  The
     whole feed is de-duplicated once, for the pre-aggregate; the boundary
     days are first cut from the raw rows (copies share their day) and only
     that small remainder is de-duplicated again.
     """
-    calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
-    req = requests.select(*REQUEST_COLUMNS, *match, *carry)
-    req_k = req.withColumn("k", F.explode(_request_keys(F.col("include_apis"))))
+    calls = calls.withColumn("event_date", _unit_of("event_ts", unit))
+    req_k = _keyed(requests, [*match, *carry])
     out_cols = ["request_id", *carry, "event_date", "api_type", *keys]
 
     distinct_calls = calls.dropDuplicates([dedup_by]) if dedup_by else calls
     pre = measure(distinct_calls, ["event_date", "api_type", *match, *keys])
     measure_cols = [c for c in pre.columns if c not in {"event_date", "api_type", *match, *keys}]
-    start_day = F.col("range_start").cast("date")
-    end_day = F.col("range_end").cast("date")
+    start_day, end_day = _unit_of("range_start", unit), _unit_of("range_end", unit)
     inside = (start_day.isNull() | (F.col("event_date") > start_day)) & (
         end_day.isNull() | (F.col("event_date") < end_day)
     )
@@ -143,32 +181,80 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
         .where(is_selected(F.col("api_type"), exclude=F.col("exclude_apis")) & inside)
         .select(*out_cols, *measure_cols)
     )
-
-    bounds = F.array_distinct(F.filter(F.array(start_day, end_day), lambda d: d.isNotNull()))
-    edges = req_k.withColumn("event_date", F.explode(bounds))
-    small = fits_broadcast(edges)
-    req_b = F.broadcast(edges) if small else edges
-    edge_rows = calls
-    if dedup_by:
-        # A projection of the checked request rows; a semi-join needs no
-        # distinct days on its build side.
-        days = edges.select("event_date")
-        edge_rows = calls.join(F.broadcast(days) if small else days, "event_date", "left_semi")
-        edge_rows = edge_rows.dropDuplicates([dedup_by])
-    edge_calls = (
-        edge_rows.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
-        .join(req_b, ["k", "event_date", *match])
-        .where(
-            is_selected(F.col("api_type"), exclude=F.col("exclude_apis"))
-            & in_range(F.col("event_ts"), F.col("range_start"), F.col("range_end"))
-        )
-    )
-    boundary = measure(edge_calls, out_cols).select(*out_cols, *measure_cols)
+    boundary = measure(_edge_calls(calls, req_k, match, dedup_by, unit), out_cols).select(*out_cols, *measure_cols)
     return interior.unionByName(boundary)
 
 
-def count_measure(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+def _inside(requests: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Add the whole days of each range as day numbers from ``first``: ``_lo`` up to but without ``_hi``."""
+    span = F.datediff(last, first) + 1
+    lo = F.coalesce(F.datediff(_unit_of("range_start"), first) + 1, F.lit(0))
+    hi = F.coalesce(F.datediff(_unit_of("range_end"), first), span)
+    return requests.withColumn("_lo", F.greatest(lo, F.lit(0))).withColumn("_hi", F.greatest(F.least(hi, span), "_lo"))
+
+
+def counts_per_request(calls: DataFrame, requests: DataFrame, dedup_by: str) -> DataFrame:
+    """``(request_id, api_type, n)``: how many calls of each API a request keeps.
+
+    Calls are counted per API and day, and summed up over the days.  A request
+    looks up two of these totals for each API it selects, however long its range
+    is; only the calls of its first and last day are counted by themselves.
+    """
+    calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
+    daily = materialize(calls.dropDuplicates([dedup_by]).groupBy("api_type", "event_date").agg(F.count("*").alias("n")))
+    first, last = date_bounds(daily)
+    req_k = _keyed(requests, [])
+    apis = daily.select("api_type").distinct().withColumn("k", F.explode(_row_keys(F.col("api_type"))))
+    asked = apis.join(broadcast_if_small(_inside(req_k, first, last)), "k").where(
+        is_selected(F.col("api_type"), exclude=F.col("exclude_apis")))
+    ends = asked.select("api_type", "request_id", F.inline(F.array(
+        F.struct(F.col("_lo").alias("day"), F.lit(-1).alias("sign")),
+        F.struct(F.col("_hi").alias("day"), F.lit(1).alias("sign")))))
+    days = daily.select("api_type", F.datediff("event_date", first).alias("day"), "n")
+    before = Window.partitionBy("api_type").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    inside = days.unionByName(ends, allowMissingColumns=True).withColumn("total", F.sum("n").over(before)) \
+        .where("request_id is not null").select("request_id", "api_type", (F.col("sign") * F.coalesce("total", F.lit(0))).alias("n"))
+    edge = _edge_calls(calls, req_k, [], dedup_by).select("request_id", "api_type", F.lit(1).cast("bigint").alias("n"))
+    return inside.unionByName(edge).groupBy("request_id", "api_type").agg(F.sum("n").alias("n")).where("n > 0")
+
+
+#: The blocks of 1, 2, 4, ... days that together are the days from _lo to before _hi: at most two of each size.
+_COVER = """
+    transform(sequence(0, {levels}), x -> named_struct('level', x,
+        'l', (_lo + shiftleft(1, x) - 1) div shiftleft(1, x), 'r', _hi div shiftleft(1, x)))"""
+_BLOCKS = """
+    concat(transform(filter(_sizes, s -> s.l < s.r and s.l % 2 = 1), s -> named_struct('level', s.level, 'block', s.l)),
+           transform(filter(_sizes, s -> s.l < s.r and s.r % 2 = 1), s -> named_struct('level', s.level, 'block', s.r - 1)))"""
+
+
+def slow_days_per_request(calls: DataFrame, requests: DataFrame, match: Sequence[str] = (),
+                          carry: Sequence[str] = ()) -> DataFrame:
+    """``(request_id, *match, *carry, event_date, api_type, max_ms)`` holding each request's ``top_k`` slowest days per API.
+
+    The slowest days of every API are kept for blocks of 1, 2, 4, ... days.  A
+    range is made up of a few blocks, so the days that a request meets grow with
+    the logarithm of its range; the caller ranks them.
+    """
+    calls = calls.withColumn("event_date", F.col("event_ts").cast("date"))
+    keys = ["api_type", *match]
+    daily = materialize(calls.groupBy(*keys, "event_date").agg(F.max("millis").alias("max_ms")))
+    span = daily.agg(F.datediff(F.max("event_date"), F.min("event_date"))).first()[0] or 0
+    most = requests.agg(F.max("top_k")).first()[0] or 0
+    first, last = date_bounds(daily)
+    levels = (span + 1).bit_length()
+    order = Window.partitionBy(*keys, "level", "block").orderBy(F.desc("max_ms"), "event_date")
+    blocks = daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))) \
+        .withColumn("block", F.floor(F.datediff("event_date", first) / F.pow(F.lit(2), "level"))) \
+        .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    req_k = _keyed(requests, [*match, *carry])
+    asked = _inside(req_k, first, last).withColumn("_sizes", F.expr(_COVER.format(levels=levels))) \
+        .select("*", F.inline(F.expr(_BLOCKS))).drop("_sizes")
+    out_cols = ["request_id", *match, *carry, "event_date", "api_type", "max_ms"]
+    inside = blocks.withColumn("k", F.explode(_row_keys(F.col("api_type")))) \
+        .join(broadcast_if_small(asked), ["k", "level", "block", *match]) \
+        .where(is_selected(F.col("api_type"), exclude=F.col("exclude_apis"))).select(*out_cols)
+    edge = max_measure(_edge_calls(calls, req_k, match, None), out_cols[:-1])
+    return inside.unionByName(edge.select(*out_cols))
 
 
 def histogram_measure(df: DataFrame, group: Sequence[str]) -> DataFrame:
