@@ -420,3 +420,46 @@ SELECT r.run_date, r.event_date, r.api_type, count(*) AS calls, median(a.millis)
 FROM runs r JOIN arrived a ON a.event_date = r.event_date AND a.api_type = r.api_type AND a.run_date <= r.run_date
 GROUP BY ALL
 """
+
+AUDITED_LOG_LOAD_SQL = f"""
+WITH p AS (SELECT p.*, l.host, l.ingest_ts, l.EventDate, l.EventComments FROM ({PARSED_PHRASE}) p JOIN latency_log l USING (line_id)),
+c AS (SELECT host, ingest_ts::DATE AS ingest_date,
+             CASE WHEN event_ts IS NULL THEN 'bad_time' WHEN api_type IS NULL OR millis IS NULL THEN 'bad_comment'
+                  WHEN row_number() OVER (PARTITION BY host, EventDate, EventComments ORDER BY ingest_ts, line_id) > 1
+                  THEN 'replay' ELSE 'call' END AS class FROM p)
+SELECT host, ingest_date, count(*) AS lines, count(*) FILTER (class = 'call') AS calls,
+       count(*) FILTER (class = 'replay') AS replays, count(*) FILTER (class = 'bad_time') AS bad_time,
+       count(*) FILTER (class = 'bad_comment') AS bad_comment
+FROM c GROUP BY ALL
+"""
+
+DAILY_BASELINE_CHECK_SQL = f"""
+WITH c AS (SELECT event_ts::DATE AS event_date, api_type, millis FROM ({VALID_CALLS}) v),
+d AS (SELECT event_date, api_type, median(millis) AS median_ms FROM c GROUP BY ALL),
+u AS (SELECT d.event_date, d.api_type, count(*) AS usual_calls, median(c.millis) AS usual_ms
+      FROM d JOIN c ON c.api_type = d.api_type AND c.event_date BETWEEN d.event_date - 28 AND d.event_date - 1 GROUP BY ALL)
+SELECT event_date, api_type, median_ms, coalesce(usual_calls, 0) AS usual_calls, usual_ms,
+       median_ms / nullif(usual_ms, 0) AS ratio
+FROM d LEFT JOIN u USING (event_date, api_type)
+"""
+
+LATENCY_LEVEL_SHIFTS_SQL = f"""
+WITH c AS (SELECT event_ts::DATE AS event_date, api_type, millis FROM ({VALID_CALLS}) v),
+d AS (SELECT event_date, api_type, median(millis) AS m,
+             row_number() OVER (PARTITION BY api_type ORDER BY event_date) AS i, count(*) OVER (PARTITION BY api_type) AS n
+      FROM c GROUP BY event_date, api_type),
+s AS (SELECT t.api_type, t.event_date AS shift_date, t.n, sum(sign(b.m - a.m))::BIGINT AS score
+      FROM d t JOIN d a ON a.api_type = t.api_type AND a.i < t.i JOIN d b ON b.api_type = t.api_type AND b.i >= t.i
+      GROUP BY t.api_type, t.event_date, t.n QUALIFY row_number() OVER (PARTITION BY t.api_type ORDER BY abs(score) DESC, t.event_date) = 1)
+SELECT s.api_type, shift_date, score, least(1, 2 * exp(-6.0 * score::DOUBLE * score / (n::DOUBLE * n * n + n * n))) AS p_value,
+       median(millis) FILTER (event_date < shift_date) AS before_ms, median(millis) FILTER (event_date >= shift_date) AS after_ms
+FROM s JOIN c USING (api_type) GROUP BY ALL
+"""
+
+CAPACITY_CHECK_SQL = f"""
+WITH c AS (SELECT api_type, event_ts, millis, count(*) OVER (ORDER BY event_ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING
+                                                             AND INTERVAL 1 MICROSECOND PRECEDING) AS load
+           FROM ({VALID_CALLS}) v)
+SELECT api_type, (hour(event_ts) // 6)::INT AS frame_idx, load, count(*) AS calls, median(millis) AS median_ms
+FROM c GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from millistat.plans import ingest, insights, latency, reports, requests, sql, views
+from millistat.plans import audit, ingest, insights, latency, reports, requests, sql, trends, views
 
 from helpers import duck, same_as_sql
 
@@ -44,6 +44,10 @@ CASES = [
     (ingest.parse_reject_counts, sql.PARSE_REJECT_COUNTS_SQL),
     (ingest.log_to_calls_table, sql.LOG_TO_CALLS_TABLE_SQL),
     (ingest.call_feed_upsert, sql.FEED_CALLS_SQL),
+    (audit.audited_log_load, sql.AUDITED_LOG_LOAD_SQL),
+    (trends.daily_baseline_check, sql.DAILY_BASELINE_CHECK_SQL),
+    (trends.latency_level_shifts, sql.LATENCY_LEVEL_SHIFTS_SQL),
+    (trends.capacity_check, sql.CAPACITY_CHECK_SQL),
     (reports.report_b_daily_median, sql.REPORT_B_DAILY_MEDIAN_SQL),
     (reports.report_b_yoy_median, sql.REPORT_B_YOY_MEDIAN_SQL),
     (reports.report_b_frame_medians, sql.REPORT_B_FRAME_MEDIANS_SQL),
