@@ -7,6 +7,9 @@ a coefficient ``d`` if neither is larger than ``(2 - d) / d`` times the other,
 so a passage is only compared with templates of fitting size, and with none if
 it holds too few bigrams known from any template.
 
+Some licences differ in a word or a version only.  The bigrams that tell them
+apart must be in a passage, however much else it shares with the template.
+
 Notices that stand next to other text, or whose lines begin with comment
 marks, are found by windows of as many words as a template, compared in the
 same way.
@@ -23,10 +26,10 @@ import math
 import operator
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millistat.llm.licence_templates import TEMPLATES
+from millistat.llm.licence_templates import TELLING, TEMPLATES
 
 MIN_DICE = 0.8
 
@@ -81,10 +84,23 @@ def may_match(text: Column, spark: SparkSession, templates: tuple[tuple[str, str
         operator.or_, (F.contains(t, F.lit(w)) for w in markers), F.lit(False)))
 
 
-def known_templates(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> list[tuple[str, list[int]]]:
-    """Name and bigrams of each template; a fixed table of a few dozen rows."""
-    rows = spark.createDataFrame(list(templates), "name string, text string")
-    return [tuple(r) for r in rows.select("name", bigrams(words(F.col("text")))).collect()]
+def known_templates(spark: SparkSession, templates: tuple[tuple[str, str], ...],
+                    telling: dict[str, tuple[str, ...]]) -> list[Row]:
+    """Name, bigrams, number of words and telling bigrams of each template; a fixed table of a few dozen rows."""
+    rows = spark.createDataFrame([(name, text, list(telling.get(name, ()))) for name, text in templates],
+                                 "name string, text string, phrases array<string>")
+    own = bigrams(words(F.col("text")))
+    told = F.flatten(F.transform("phrases", lambda p: bigrams(words(p))))
+    return rows.select("name", own.alias("bigrams"), F.size(words(F.col("text"))).alias("length"),
+                       F.array_intersect(own, told).alias("telling")).where(F.size("bigrams") > 0).collect()
+
+
+def longs(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<long>")
+
+
+def holds_all(own: Column, needed: Column) -> Column:
+    return F.size(F.array_except(needed, own)) == 0
 
 
 def passages(text: Column) -> Column:
@@ -99,7 +115,8 @@ def passages(text: Column) -> Column:
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_dice: float = MIN_DICE,
-                  templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+                  templates: tuple[tuple[str, str], ...] = TEMPLATES,
+                  telling: dict[str, tuple[str, ...]] = TELLING) -> DataFrame:
     """One row per passage that matches a licence template.
 
     Returns ``doc_id``, ``kind`` (line or paragraph), ``position`` (from 1 among
@@ -111,14 +128,15 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    known = known_templates(docs.sparkSession, templates)
+    known = known_templates(docs.sparkSession, templates, telling)
     ratio = (2 - min_dice) / min_dice * (1 + 1e-9)  # never rounded below the true bound
-    smallest, largest = (f((len(b) for _, b in known), default=0) for f in (min, max))
-    table = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, b)).alias("bigrams")) for name, b in known))
-    anywhere = sorted({b for _, own in known for b in own})
+    smallest, largest = (f((len(t.bigrams) for t in known), default=0) for f in (min, max))
+    table = F.array(*(F.struct(F.lit(t.name).alias("name"), longs(t.bigrams).alias("bigrams"),
+                               longs(t.telling).alias("telling")) for t in known))
+    anywhere = sorted({b for t in known for b in t.bigrams})
 
     fits = F.filter(table, lambda t: (F.size(t["bigrams"]) <= F.size("own") * ratio)
-                    & (F.size("own") <= F.size(t["bigrams"]) * ratio))
+                    & (F.size("own") <= F.size(t["bigrams"]) * ratio) & holds_all(F.col("own"), t["telling"]))
     best = F.array_max(F.transform(fits, lambda t: F.struct(
         dice(F.col("own"), t["bigrams"]).alias("dice"), t["name"].alias("licence"))))
     found = (
@@ -135,7 +153,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def find_embedded_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_dice: float = MIN_DICE,
-                           templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+                           templates: tuple[tuple[str, str], ...] = TEMPLATES,
+                           telling: dict[str, tuple[str, ...]] = TELLING) -> DataFrame:
     """One row per licence notice anywhere in a text, whatever stands before, after or between its lines.
 
     Windows of as many words as a template are compared with it, each starting
@@ -146,13 +165,11 @@ def find_embedded_licences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates), "name string, text string").select(
-        "name", bigrams(words(F.col("text"))), F.size(words(F.col("text")))).collect()
-    known = [r for r in known if r[1]]
+    known = known_templates(spark, templates, telling)
     table = F.array(*(F.struct(
-        F.lit(name).alias("licence"), F.array(*map(F.lit, own)).alias("bigrams"), F.lit(length).alias("length"),
-        F.lit(least_shared(len(own), min_dice)).alias("least")) for name, own, length in known))
-    anywhere = sorted({b for _, own, _ in known for b in own})
+        F.lit(t.name).alias("licence"), longs(t.bigrams).alias("bigrams"), longs(t.telling).alias("telling"),
+        F.lit(t.length).alias("length"), F.lit(least_shared(len(t.bigrams), min_dice)).alias("least")) for t in known))
+    anywhere = sorted({b for t in known for b in t.bigrams})
 
     def let(value: Column, then: Callable[[Column], Column]) -> Column:
         """``then`` of a value that is computed once."""
@@ -166,7 +183,8 @@ def find_embedded_licences(docs: DataFrame, id_col: str = "doc_id", text_col: st
             p, lambda at, i: F.get(p, i + t["least"] - 1) <= at + t["length"] - 2))
         windows = F.transform(starts, lambda at: let(
             F.array_distinct(F.slice("pairs", at + 1, t["length"] - 1)), lambda own: F.struct(
-                at.alias("at"), dice(own, t["bigrams"]).alias("dice"), t["length"].alias("length"),
+                at.alias("at"), F.when(holds_all(own, t["telling"]), dice(own, t["bigrams"])).alias("dice"),
+                t["length"].alias("length"),
                 t["licence"].alias("licence"))))
         return F.filter(windows, lambda w: w["dice"] >= min_dice)
 
@@ -180,13 +198,14 @@ def find_embedded_licences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     none = F.array().cast("array<struct<at:int,dice:double,length:int,licence:string>>")
     hits = F.filter(F.transform("pairs", lambda b, i: F.struct(i.alias("at"), b.alias("pair"))),
                     lambda h: h["pair"].isin(anywhere))
+    fits = F.filter(table, lambda t: (F.size("hits") >= t["least"]) & holds_all(F.col("hits")["pair"], t["telling"]))
     return (
         docs.where(may_match(docs[text_col], spark, templates, min_dice))
         # Exploding an array of one computes each step once.
         .select(docs[id_col].alias("doc_id"), F.explode(F.array(words(docs[text_col]))).alias("words"))
         .select("*", F.explode(F.array(word_pairs(F.col("words")))).alias("pairs"))
         .select("*", F.explode(F.array(hits)).alias("hits"))
-        .select("doc_id", "words", F.explode(F.array(F.array_sort(F.flatten(F.transform(table, matches))))).alias("found"))
+        .select("doc_id", "words", F.explode(F.array(F.array_sort(F.flatten(F.transform(fits, matches))))).alias("found"))
         .select("doc_id", "words", F.inline(F.aggregate("found", none, keep_better)))
         .select("doc_id", F.lit("words").alias("kind"), (F.col("at") + 1).alias("position"), "licence", "dice",
                 F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ").alias("passage"))

@@ -1,7 +1,7 @@
 import random
 import re
 
-from millistat.llm.licence_templates import TEMPLATES
+from millistat.llm.licence_templates import TELLING, TEMPLATES
 from millistat.llm.licences import find_embedded_licences, find_licences
 
 
@@ -10,6 +10,10 @@ def bigrams(text):
     return set(zip(w, w[1:]))
 
 
+def telling(name):
+    return set().union(*map(bigrams, TELLING.get(name, ())))
+
+
 def expected(rows, min_dice=0.8):
     out = []
     for i, text in rows:
@@ -20,7 +24,7 @@ def expected(rows, min_dice=0.8):
         for kind, n, t in parts:
             own = bigrams(t)
             best = max((2 * len(own & b) / (len(own) + len(b)), name) for name, b in
-                       ((name, bigrams(x)) for name, x in TEMPLATES))
+                       ((name, bigrams(x)) for name, x in TEMPLATES) if telling(name) & b <= own)
             if best[0] >= min_dice:
                 out.append((i, kind, n, best[1], round(best[0], 9), t))
     return sorted(out, key=str)
@@ -95,3 +99,45 @@ def test_every_template_is_found_within_text(spark):
     rows = [(i, f"some words {text} and more") for i, (_, text) in enumerate(TEMPLATES)]
     found = find_embedded_licences(spark.createDataFrame(rows, "doc_id long, text string")).where("dice = 1").collect()
     assert {(i, name) for i, (name, _) in enumerate(TEMPLATES)} <= {(r.doc_id, r.licence) for r in found}
+
+
+def test_licences_with_nearly_the_same_wording(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    cases = [
+        (gnu.format("General Public License", 2), "GPL-2.0"), (gnu.format("General Public License", 3), "GPL-3.0"),
+        (gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1"), (gnu.format("Lesser General Public License", 3), "LGPL-3.0"),
+        (gnu.format("Affero General Public License", 3), "AGPL-3.0"), (gnu.format("General Public License", 1), None),
+        (gnu.format("Library General Public License", 2), None),
+        ("This work is licensed under the GNU General Public License, version 1.", None),
+        (cc.format(""), "CC-BY-4.0"), (cc.format("-NoDerivatives"), "CC-BY-ND-4.0"), (cc.format("-ShareAlike"), "CC-BY-SA-4.0"),
+        (cc.format("-NonCommercial"), "CC-BY-NC-4.0"), (cc.format("-NonCommercial-NoDerivatives"), "CC-BY-NC-ND-4.0"),
+        (cc.format("-NonCommercial-ShareAlike"), "CC-BY-NC-SA-4.0"),
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("Released under the BSD 3-Clause License.", "BSD-3-Clause"), ("Released under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+         "which accompanies this distribution", "EPL-1.0"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    wanted = {(i, name) for i, (_, name) in enumerate(cases) if name}
+    for find in (find_licences, find_embedded_licences):
+        assert {(r.doc_id, r.licence) for r in find(docs).collect()} == wanted
+
+
+def test_embedded_notices_match_brute_force(spark):
+    """The best window of any template in a text, compared with every window at every word."""
+    rows = [(i, f"before it {text} after it") for i, text in enumerate(made_texts())]
+    best = {}
+    for i, text in rows:
+        w = [x for x in re.split(r"[\W_]+", text.lower()) if x]
+        for name, template in TEMPLATES:
+            b, n = bigrams(template), len([x for x in re.split(r"[\W_]+", template) if x])
+            for at in range(len(w) - 1):
+                own = set(zip(w[at:at + n], w[at + 1:at + n]))
+                if (w[at], w[at + 1]) in b and telling(name) & b <= own:
+                    score = 2 * len(own & b) / (len(own) + len(b))
+                    if score >= 0.8:
+                        best[i] = max(best.get(i, 0), round(score, 9))
+    got = find_embedded_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: round(r.best, 9) for r in got.groupBy("doc_id").agg({"dice": "max"}).toDF("doc_id", "best").collect()} == best
