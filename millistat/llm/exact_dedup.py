@@ -1,16 +1,17 @@
 """Exact de-duplication by merging sorted runs of text digests in a tree.
 
-Documents are dealt into *runs* by a hash of their id.  A run holds one entry
-per distinct digest: the smallest or largest document id that has the text, and how
-many documents have it.  Runs then meet in rounds, as in a binomial tree: in
-each round ``fan_in`` neighbouring runs are merged into one, equal digests
-collapse and the better id survives, until a single run is left.  Every round
-is a grouped aggregation with a map-side combine, keyed by run and digest, so
-a text that a third of all documents share is one small entry per task before
-anything moves, and no run ever sits in a single task.
-
-Runs are keyed by a 64-bit hash of the text; two entries only merge after
-their SHA-256 agrees too, at every level.
+Documents are dealt into *runs* by a hash of their id.  A run is a sorted list
+with one entry per distinct digest: the smallest or largest document id that has
+the text, and how many documents have it.  Runs then meet in rounds, as in a
+binomial tree: in each round ``fan_in`` neighbouring runs are merged into one,
+equal digests collapse and the better id survives, until a single run is left.
+
+Runs are cut into slices by digest, as many as the number of documents asks
+for, so a merge holds a few hundred entries however large the table is.  A text
+that a third of all documents share is one entry per run before runs meet.
+
+Entries are sorted by a 64-bit hash of the text and its SHA-256; they only
+collapse if both agree, at every level.
 """
 
 from __future__ import annotations
@@ -25,27 +26,52 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RUNS = 64
 FAN_IN = 8
 
+#: Documents per slice of a run, on average over all slices.
+SLICE_SIZE = 256
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is; null becomes empty."""
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), ASCII_UPPER, ASCII_UPPER.lower())
 
 
-def merge_runs(entries: DataFrame, keep: str, runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
-    """Merge ``entries(run, short, sha, best, n)`` until one run is left.
+def sorted_runs(digests: DataFrame, keep: str, runs: int, slices: int) -> DataFrame:
+    """``(run, slice, entries)`` of ``digests(doc_id, short, sha)``, with sorted entries ``(short, sha, best, n)``."""
+    better = F.max if keep == "largest" else F.min
+    return (
+        digests.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(runs)).alias("run"), "short", "sha")
+        .agg(better("doc_id").alias("best"), F.count("*").alias("n"))
+        .groupBy("run", F.pmod("short", F.lit(slices)).alias("slice"))
+        .agg(F.sort_array(F.collect_list(F.struct("short", "sha", "best", "n"))).alias("entries"))
+    )
+
 
-    Returns ``(short, sha, best, n)``, one row per distinct text.
-    """
+def merge_runs(slices: DataFrame, keep: str, runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
+    """Merge the sorted runs ``slices(run, slice, entries)`` until one run is left."""
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    better = F.max if keep == "largest" else F.min
-    while True:
-        entries = entries.groupBy("run", "short", "sha").agg(
-            better("best").alias("best"), F.sum("n").alias("n"))
-        if runs <= 1:
-            return entries.drop("run")
+    better = F.array_max if keep == "largest" else F.array_min
+
+    def same(a: Column, b: Column) -> Column:
+        return (a["short"] == b["short"]) & (a["sha"] == b["sha"])
+
+    def collapsed(entry: Column, i: Column) -> Column:
+        """The first of equal entries stands for all of them, at most one from each run; the others become null."""
+        equal = F.filter(F.slice("merged", i + 1, F.lit(fan_in)), lambda other: same(entry, other))
+        return F.when((i == 0) | ~same(entry, F.get("merged", i - 1)), F.struct(
+            entry["short"].alias("short"), entry["sha"].alias("sha"),
+            better(F.transform(equal, lambda e: e["best"])).alias("best"),
+            F.aggregate(equal, F.lit(0).cast("long"), lambda n, e: n + e["n"]).alias("n")))
+
+    while runs > 1:
         runs = -(-runs // fan_in)
-        entries = entries.withColumn("run", F.floor(F.col("run") / fan_in))
+        slices = (
+            slices.groupBy(F.floor(F.col("run") / fan_in).alias("run"), "slice")
+            # The sort merges lists that are in order already.
+            .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("merged"))
+            .select("run", "slice", F.filter(F.transform("merged", collapsed), F.isnotnull).alias("entries"))
+        )
+    return slices
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,10 +94,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = materialize(docs.select(
         docs[id_col].alias("doc_id"), text.alias("norm")
     ).select("doc_id", F.xxhash64("norm").alias("short"), F.unhex(F.sha2("norm", 256)).alias("sha")))
-    first = digests.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(runs)).alias("run"), "short", "sha",
-        F.col("doc_id").alias("best"), F.lit(1).cast("long").alias("n"))
-    groups = merge_runs(first, keep, runs, fan_in).where("n > 1")
+    slices = digests.count() // SLICE_SIZE + 1
+    merged = merge_runs(sorted_runs(digests, keep, runs, slices), keep, runs, fan_in)
+    groups = merged.select(F.inline("entries")).where("n > 1")
     return (
         digests.join(groups, ["short", "sha"], "left")
         .select(
@@ -86,7 +111,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "largest") -> DataFrame:
-    """``docs`` with all its columns, without the documents that repeat a kept one."""
+    """``docs`` with all its columns, without the documents that repeat a kept one.
+
+    Rows with a null id stay, as do rows that repeat both id and text of a kept
+    document.  An id may stand for several texts; each is decided by itself.
+    """
     dropped = exact_duplicates(docs, id_col, text_col, keep).where(
-        ~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("__dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["__dropped_id"], "left_anti")
+        ~F.col("kept") & F.col("doc_id").isNotNull()
+    ).select(F.struct("doc_id", F.unhex("text_sha256").alias("sha")).alias("dropped")).alias("copies")
+    own = F.struct(docs[id_col].alias("doc_id"), F.unhex(F.sha2(ascii_lower(docs[text_col]), 256)).alias("sha"))
+    return docs.join(dropped, own == F.col("copies.dropped"), "left_anti")

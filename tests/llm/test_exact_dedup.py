@@ -50,6 +50,19 @@ def test_dropping_keeps_all_columns(spark):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id) == [2, 4, 5, 6, 8, 9, 10, 13]
 
 
+def test_ids_that_stand_for_several_texts(spark):
+    rows = [(1, "a"), (1, "b"), (2, "A"), (1, "b"), (3, "c")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in left.collect()) == [(1, "b"), (1, "b"), (2, "A"), (3, "c")]
+
+
+def test_many_slices_match_brute_force(spark):
+    rows = [(i, f"text {i * i % 701}" if i % 3 else "shared by a third") for i in range(4000)]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), keep="smallest", runs=9, fan_in=4)
+    assert "Python" not in got._jdf.queryExecution().toString()
+    assert sorted((tuple(r) for r in got.collect()), key=str) == expected(rows, min)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_tables_match_sql(spark, data_root, folder):
     con = duckdb.connect()
