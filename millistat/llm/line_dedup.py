@@ -7,13 +7,15 @@ whose document keeps the line.  A second pass over the documents probes those ar
 no text is shuffled.
 
 The index holds repeated lines only.  It is broadcast when its size is within
-``max_index_bytes``; for a larger one (or two lines that share a 64-bit key)
-the dropped lines are found by a shuffle join on the full line hashes instead,
-with the same result.
+``max_index_bytes``.  A larger one stays spread over the cluster: the hashes of
+the documents' lines travel to its shards and probe them there, one shard in
+memory at a time, with the same result.
 """
 
 from __future__ import annotations
 
+import itertools
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,11 @@ BLANK = b" \t\n\x0b\x0c\r"
 MAX_INDEX_BYTES = 96 << 20
 KEYS_PER_SHARD = 250_000
 INDEX_BYTES_PER_KEY = 22
+#: Copies of each shard in an index that is not broadcast, so that a very common line is looked up in several tasks.
+SHARD_COPIES = 16
+
+SHARD_ARRAYS = ("levels", "words", "checks", "counts", "keepers")
+SHARD_DDL = "shard long, factor long, " + ", ".join(f"{n} binary" for n in SHARD_ARRAYS)
 
 
 def line_hashes(text: str, min_chars: int) -> tuple[list[bytes], dict[int, bytes]]:
@@ -51,8 +58,8 @@ def as_longs(digests: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
 
 
-def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """``(h, check, n_docs, keeper)`` of each line found in at least ``min_docs`` documents."""
+def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``(doc_id, h, check)``: the hash of each different line that a document with an id has."""
     schema = pa.schema([("doc_id", pa.int64()), ("h", pa.int64()), ("check", pa.int64())])
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,52 +73,72 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
             halves = as_longs(digests)
             yield record_batch(schema, ids, halves[:, 0], halves[:, 1])
 
+    return docs.mapInArrow(hashes, "doc_id long, h long, check long")
+
+
+def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """``(h, check, n_docs, keeper)`` of each line found in at least ``min_docs`` documents."""
     return (
-        docs.mapInArrow(hashes, "doc_id long, h long, check long")
+        document_lines(docs, min_chars)
         .groupBy("h", "check").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
 
 
+def slot_keys(halves: np.ndarray, factor: int) -> np.ndarray:
+    """The 64-bit keys under which a shard knows lines, given both halves of their hashes."""
+    return np.ascontiguousarray(halves[:, 0]).view("<u8") + np.uint64(factor) * np.ascontiguousarray(halves[:, 1]).view("<u8")
+
+
 def index_shards(lines: DataFrame, shards: int) -> DataFrame:
-    """One row of packed arrays per shard of ``lines(h, check, n_docs, keeper)`` with distinct ``h``."""
-    names = ("levels", "words", "checks", "counts", "keepers")
-    schema = pa.schema([("shard", pa.int64()), *((n, pa.binary()) for n in names)])
+    """One row of packed arrays per shard of ``lines(h, check, n_docs, keeper)``.
+
+    Lines are known by ``h`` alone (factor 0) unless two of a shard share it.
+    """
+    schema = pa.schema([("shard", pa.int64()), ("factor", pa.int64()), *((n, pa.binary()) for n in SHARD_ARRAYS)])
 
     def pack(key, table):
-        h, check, n_docs, keeper = (table[c].to_numpy() for c in ("h", "check", "n_docs", "keeper"))
-        keys = h.astype("<i8").view("<u8")
+        halves = np.stack([table["h"].to_numpy(), table["check"].to_numpy()], axis=1).astype("<i8")
+        factor = next(f for f in itertools.count() if len(np.unique(slot_keys(halves, f))) == len(halves))
+        keys = slot_keys(halves, factor)
         levels, words = build(keys)
         order = np.argsort(PerfectHash(levels, words).slots(keys))
-        arrays = (levels, words, check[order].astype("<i8"),
-                  np.minimum(n_docs[order], 2**32 - 1).astype("<u4"), keeper[order].astype("<i8"))
-        return pa.table([[key[0].as_py()], *([a.tobytes()] for a in arrays)], schema=schema)
+        arrays = (levels, words, halves[order, 1], np.minimum(table["n_docs"].to_numpy()[order], 2**32 - 1).astype("<u4"),
+                  table["keeper"].to_numpy()[order].astype("<i8"))
+        return pa.table([[key[0].as_py()], [factor], *([a.tobytes()] for a in arrays)], schema=schema)
 
-    return (
-        lines.withColumn("shard", F.pmod("h", F.lit(shards)))
-        .groupBy("shard").applyInArrow(pack, "shard long, " + ", ".join(f"{n} binary" for n in names))
-    )
+    return lines.withColumn("shard", F.pmod("h", F.lit(shards))).groupBy("shard").applyInArrow(pack, SHARD_DDL)
+
+
+class Shard:
+    """The arrays of one shard, probed for many lines at once."""
+
+    def __init__(self, factor: int, levels: bytes, words: bytes, checks: bytes, keepers: bytes):
+        self.factor = factor
+        self.hash = PerfectHash(np.frombuffer(levels, "<i8"), np.frombuffer(words, "<u8"))
+        self.checks, self.keeper = np.frombuffer(checks, "<i8"), np.frombuffer(keepers, "<i8")
+
+    def keepers(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash, whether its line is indexed, and the id of the document that keeps it."""
+        slot = self.hash.slots(slot_keys(halves, self.factor))
+        return (slot >= 0) & (self.checks[slot] == halves[:, 1]), self.keeper[slot]
 
 
 class LineIndex:
-    """The shards of an index, probed for many lines at once."""
+    """All shards of an index."""
 
     def __init__(self, rows: list, shards: int):
         self.shards = shards
-        self.parts = {r.shard: (PerfectHash(np.frombuffer(r.levels, "<i8"), np.frombuffer(r.words, "<u8")),
-                                np.frombuffer(r.checks, "<i8"), np.frombuffer(r.keepers, "<i8")) for r in rows}
+        self.parts = {r.shard: Shard(r.factor, r.levels, r.words, r.checks, r.keepers) for r in rows}
 
     def keepers(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash, whether its line is indexed, and the id of the document that keeps it."""
+        """As :meth:`Shard.keepers`, for lines of any shard."""
         known, keeper = np.zeros(len(halves), bool), np.zeros(len(halves), np.int64)
         shard = halves[:, 0] % self.shards
         for s in np.unique(shard).tolist():
             if s in self.parts:
-                slots, checks, keepers = self.parts[s]
                 rows = np.flatnonzero(shard == s)
-                slot = slots.slots(np.ascontiguousarray(halves[rows, 0]).view("<u8"))
-                hit = (slot >= 0) & (checks[slot] == halves[rows, 1])
-                known[rows[hit]], keeper[rows[hit]] = True, keepers[slot[hit]]
+                known[rows], keeper[rows] = self.parts[s].keepers(halves[rows])
         return known, keeper
 
 
@@ -144,26 +171,40 @@ def _drop_by_index(docs: DataFrame, shards: DataFrame, n_shards: int, min_chars:
     return docs.mapInArrow(drop, KEPT_DDL)
 
 
-def _drop_by_join(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
-    where = pa.schema([("doc_id", pa.int64()), ("line", pa.int64()), ("h", pa.int64()), ("check", pa.int64())])
+def _drop_by_lookup(docs: DataFrame, shards: DataFrame, n_shards: int, min_chars: int) -> DataFrame:
+    found = pa.schema([("doc_id", pa.int64()), ("h", pa.int64()), ("check", pa.int64())])
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            found = [(i, n, h) for i, t in zip(part.column(0).to_pylist(), texts(part.column(1)))
-                     if i is not None for n, h in line_hashes(t, min_chars)[1].items()]
-            halves = as_longs([h for _, _, h in found])
-            yield record_batch(where, [i for i, _, _ in found], [n for _, n, _ in found], halves[:, 0], halves[:, 1])
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None  # each copy of a shard comes before the lines to look up in it
+        for batch in batches:
+            starts = np.flatnonzero(batch["levels"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for start, end in itertools.pairwise([-1, *starts, len(batch)]):
+                if start >= 0:
+                    shard = Shard(*(batch[c][start].as_py() for c in ("factor", "levels", "words", "checks", "keepers")))
+                part = batch.slice(start + 1, end - start - 1)
+                if len(part) and shard:
+                    ids, h, check = (part[c].to_numpy() for c in found.names)
+                    known, keeper = shard.keepers(np.stack([h, check], axis=1))
+                    gone = known & (keeper != ids)
+                    yield record_batch(found, ids[gone], h[gone], check[gone])
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            out = [without(t.encode().split(b"\n"), set(gone or ()))
-                   for t, gone in zip(texts(part.column(1)), part.column(2).to_pylist())]
+            out = []
+            for text, gone in zip(texts(part.column(1)), part.column(2).to_pylist()):
+                gone = {struct.pack("<qq", g["h"], g["check"]) for g in gone or ()}
+                lines, hashes = line_hashes(text, min_chars) if gone else (text.encode().split(b"\n"), {})
+                out.append(without(lines, {i for i, h in hashes.items() if h in gone}))
             yield record_batch(KEPT, part.column(0), *zip(*out)) if out else record_batch(KEPT, [], [], [], [])
 
+    copies = shards.drop("counts").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SHARD_COPIES - 1))))
+    lookups = document_lines(docs, min_chars).select(
+        "*", F.pmod("h", F.lit(n_shards)).alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARD_COPIES)).cast("int").alias("copy"))
     gone = (
-        docs.mapInArrow(positions, "doc_id long, line long, h long, check long")
-        .join(lines, ["h", "check"]).where("doc_id != keeper")
-        .groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+        lookups.unionByName(copies, allowMissingColumns=True)
+        .repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("levels").isNull())
+        .mapInArrow(probe, "doc_id long, h long, check long")
+        .groupBy("doc_id").agg(F.collect_set(F.struct("h", "check")).alias("gone"))
     )
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(rewrite, KEPT_DDL)
 
@@ -182,8 +223,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     lines = materialize(repeated_lines(docs, min_chars, min_docs))
-    n, distinct = lines.agg(F.count("*"), F.countDistinct("h")).first()
-    if n * INDEX_BYTES_PER_KEY > max_index_bytes or distinct < n:
-        return _drop_by_join(docs, lines, min_chars)
+    n = lines.count()
     shards = n // KEYS_PER_SHARD + 1
-    return _drop_by_index(docs, index_shards(lines, shards), shards, min_chars)
+    drop = _drop_by_index if n * INDEX_BYTES_PER_KEY <= max_index_bytes else _drop_by_lookup
+    return drop(docs, index_shards(lines, shards), shards, min_chars)
