@@ -1,4 +1,4 @@
-"""Export jobs: typed calls back to a CSV log, and the year-over-year grid as JSON lines."""
+"""Export jobs: calls and raw lines to CSV logs, and the year-over-year grid as JSON lines."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from millistat.operators import grids
 from millistat.session import checkpoint_dir, job_dir
+from millistat.sources.csv_blocks import read_large_log_files
 from millistat.sources.csv_files import render_log_lines, write_sorted_csv
-from millistat.sources.tables import read_feed_calls
+from millistat.sources.csv_text import LOG_FIELDS
+from millistat.sources.tables import read_feed_calls, read_log_lines
 from millistat.sources.versioned import new_snapshot_path
 
 
@@ -48,6 +50,23 @@ def csv_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_calls_csv(read_feed_calls(spark, tables_dir), path)
 
 
+#: Lines exactly as delivered, with an empty text as null, as a CSV file cannot tell them apart.
+LOG_ARCHIVE_SQL = """
+SELECT nullif(EventDate, '') AS EventDate, nullif(EventComments, '') AS EventComments FROM latency_log
+"""
+
+
+def log_archive_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw log as CSV files, stack traces over many lines included, and load the archive again.
+
+    Every line comes back as it was delivered, so a log can move between
+    systems as plain files and be reported on there.
+    """
+    path = new_snapshot_path(spark, job_dir(spark, "log_archive", tables_dir))
+    write_sorted_csv(read_log_lines(spark, tables_dir), path)
+    return read_large_log_files(spark, path).select(*LOG_FIELDS)
+
+
 def grid_json(grid: DataFrame) -> DataFrame:
     """One JSON object per grid row, keys in order, a missing median written as null."""
     body = F.struct("api_type", "year", "month_num", "median_ms")

@@ -16,7 +16,9 @@ year-over-year median with month names; median per day, named frame and
 API; the slowest-days table.  Returns the five slowest days per API.
 
 Sections are written as parquet (nulls stay nulls) under one new run folder
-per run; ``fmt="json"`` writes JSON lines with null fields kept instead.
+per run; ``fmt="json"`` writes JSON lines with null fields kept instead.  A run
+counts once its folder lists its sections, which is written last:
+:func:`latest_report` never returns a run that was stopped half-way.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from millistat.operators.catalogue import ordinals, summary_labels
 from millistat.operators.stats import histogram_stats, latency_histogram, rollup_histogram
 from millistat.session import checkpoint_dir, job_dir
 from millistat.sources.tables import read_log_lines
-from millistat.sources.versioned import new_snapshot_path
+from millistat.sources.versioned import latest_snapshot, new_snapshot_path
 
 HIST_KEYS = ["event_date", "frame_idx", "api_type"]
 
@@ -62,10 +64,17 @@ def _write(df: DataFrame, run: str, name: str, fmt: str = "parquet") -> None:
 
 
 def _write_all(sections: dict[str, DataFrame], run: str, fmt: str) -> None:
-    """Write sections concurrently: each is a small job over the same checkpointed histogram."""
+    """Write sections concurrently, each a small job over the same checkpointed histogram, and then their list."""
     with ThreadPoolExecutor(max_workers=max(1, len(sections))) as pool:
         for f in [pool.submit(_write, df, run, name, fmt) for name, df in sections.items()]:
             f.result()
+    spark = next(iter(sections.values())).sparkSession
+    spark.createDataFrame([(name,) for name in sorted(sections)], "section string").coalesce(1).write.mode("append").text(run)
+
+
+def latest_report(spark: SparkSession, tables_dir: str, report: str) -> str | None:
+    """Folder of the newest whole run of ``report_a`` or ``report_b`` over these tables, if there is one."""
+    return latest_snapshot(spark, job_dir(spark, report, tables_dir))
 
 
 def histogram_summary(hist: DataFrame) -> DataFrame:

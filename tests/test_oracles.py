@@ -2,7 +2,7 @@
 
 import pytest
 
-from millistat.plans import audit, ingest, insights, latency, reports, requests, sql, trends, views
+from millistat.plans import audit, export, ingest, insights, latency, reports, requests, sql, trends, views
 
 from helpers import duck, same_as_sql
 
@@ -43,6 +43,7 @@ CASES = [
     (ingest.event_time_parse, sql.EVENT_TIME_PARSE_SQL),
     (ingest.parse_reject_counts, sql.PARSE_REJECT_COUNTS_SQL),
     (ingest.log_to_calls_table, sql.LOG_TO_CALLS_TABLE_SQL),
+    (export.log_archive_reload, export.LOG_ARCHIVE_SQL),
     (ingest.call_feed_upsert, sql.FEED_CALLS_SQL),
     (audit.audited_log_load, sql.AUDITED_LOG_LOAD_SQL),
     (trends.daily_baseline_check, sql.DAILY_BASELINE_CHECK_SQL),

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from millistat.functions.calendar import with_calendar
@@ -8,6 +9,7 @@ from millistat.operators import grids, series
 from millistat.operators.calls import parse_log_lines
 from millistat.operators.selection import select_apis, select_range
 from millistat.operators.stats import latency_histogram
+from millistat.plans import reports
 from millistat.plans.reports import HIST_KEYS, histogram_summary, report_a_sections, report_b_sections
 from millistat.plans.views import report_document
 
@@ -76,3 +78,22 @@ def test_empty_input_gives_empty_tables(spark):
     assert grids.yoy_grid_all_years(calls).count() == 0
     assert series.timeframe_series(med).count() == 0
     assert series.monthly_series(grids.latency_stats(with_calendar(calls), ["month_start", "api_type"], ["median"])).count() == 0
+
+
+def test_latest_report_is_a_whole_run(spark, scratch, monkeypatch):
+    lines_df(spark, BUCKET_LOG).withColumn("ingest_ts", F.lit("2024-01-05").cast("timestamp_ntz")).write.parquet(f"{scratch}/latency_log.parquet")
+    assert reports.latest_report(spark, scratch, "report_b") is None
+    reports.report_b_job(spark, scratch)
+    run = reports.latest_report(spark, scratch, "report_b")
+    assert [r.value for r in spark.read.text(run).orderBy("value").collect()] == [
+        "daily_median", "frame_medians", "slowest_days", "yoy_median"]
+
+    def stop(df, run, name, fmt, write=reports._write):
+        if name == "yoy_median":
+            raise RuntimeError("stopped")
+        write(df, run, name, fmt)
+
+    monkeypatch.setattr(reports, "_write", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        reports.report_b_job(spark, scratch)
+    assert reports.latest_report(spark, scratch, "report_b") == run
