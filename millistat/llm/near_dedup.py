@@ -6,13 +6,17 @@ the document's signatures.  As all documents rank runs alike, similar ones
 mostly pick the same, from all parts of the text.
 
 Texts with a common signature are candidates, if the run lies where an
-alignment within the permitted distance could match it.  In small buckets of
-equal signatures all texts are compared with each other; in larger ones each
-is compared with the smallest and the largest id, so buckets of thousands of
-copies stay linear.  Near copies that quote a passage from many unrelated
-texts meet in the small buckets of the runs that only they share.  Candidates
-are then aligned word by word within a band, and linked where the edit
-similarity is high enough; linked texts form a class.
+alignment within the permitted distance could match it.  Candidates are aligned
+word by word within a band, and linked where the edit similarity is high
+enough; linked texts form a class.
+
+In small buckets of equal signatures all texts are compared with each other; in
+larger ones each is first compared with the smallest and the largest id, which
+joins thousands of copies in linear time.  All other pairs of a large bucket
+whose texts are not in one class by then are compared too: by sets of their
+words, which rule out most pairs of unrelated texts that quote one passage, and
+by alignment.  Large buckets are cut into blocks, and each pair of blocks is a
+group of its own.
 
 Copies with equal words are linked by a digest beforehand and only one of them
 goes through the search.
@@ -38,8 +42,12 @@ from millistat.session import materialize
 RUN_WORDS = 5
 #: Runs picked from each text.
 SIGNATURES = 64
-#: Texts in a bucket that are all compared with each other.
+#: Texts in a bucket that are all aligned with each other at once.
 SMALL_BUCKET = 16
+#: Texts of a larger bucket that are compared as one block.
+BLOCK = 4096
+#: Bits in the set of a text's words.
+WORD_BITS = 2048
 MIN_SIMILARITY = 0.8
 #: Words of which an alignment keeps bit vectors as long as the text.
 DENSE_WORDS = 2000
@@ -80,6 +88,13 @@ def signatures(words: list[bytes]) -> np.ndarray:
     return np.stack([runs[picked].view(np.int64), picked], axis=1)
 
 
+def word_set(words: list[bytes]) -> bytes:
+    """The text's words as a set of hashes: one bit for each value that occurs."""
+    bits = np.zeros(WORD_BITS, bool)
+    bits[[xxhash.xxh3_64_intdigest(w) % WORD_BITS for w in set(words)]] = True
+    return np.packbits(bits).tobytes()
+
+
 def bits_at(places: list[int], first: int, width: int) -> int:
     """A number with the bits of those ``places`` set that are among the ``width`` ones from ``first``."""
     bits = bytearray(width // 8 + 1)
@@ -160,38 +175,44 @@ def similar(a: str, b: str, min_similarity: float) -> bool:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``(doc_id, high, low, words, signatures, places)``: a digest and the number of each document's words, and its signatures."""
-    schema = pa.schema([("doc_id", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("words", pa.int32()),
+    """``(doc_id, high, low, words, word_set, signatures, places)``: a digest, the number and the set of each document's words, and its signatures."""
+    schema = pa.schema([("doc_id", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("words", pa.int32()), ("word_set", pa.binary()),
                         ("signatures", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            digests, sizes, found = [], [], []
+            digests, sizes, sets, found = [], [], [], []
             for text in texts(part.column(1)):
                 words = words_of(text)
                 digests.append(xxhash.xxh3_128_digest(b" ".join(words) if words else b" " + text.encode()))
                 sizes.append(len(words))
+                sets.append(word_set(words))
                 found.append(signatures(words))
             halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-            yield record_batch(schema, part.column(0), halves[:, 0], halves[:, 1], sizes,
+            yield record_batch(schema, part.column(0), halves[:, 0], halves[:, 1], sizes, sets,
                                [f[:, 0] for f in found], [f[:, 1].astype(np.int32) for f in found])
 
     return docs.mapInArrow(
-        sketch, "doc_id long, high long, low long, words int, signatures array<long>, places array<int>")
+        sketch, "doc_id long, high long, low long, words int, word_set binary, signatures array<long>, places array<int>")
 
 
-def _candidates(sketches: DataFrame, min_similarity: float) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of texts that share a signature where an alignment could match it.
-
-    If it matches a run, the distance is at least the difference of the numbers
-    of words before it plus that of the numbers after it.
-    """
+def _shared(sketches: DataFrame) -> DataFrame:
+    """``(signature, text, first, last, size)``: each text with a signature that others have, and its bucket's ends and size."""
     entries = sketches.select("doc_id", "words", F.arrays_zip("signatures", "places").alias("picked")) \
         .select("doc_id", "words", F.inline("picked").alias("signature", "place")) \
         .select("signature", F.struct("doc_id", "place", "words").alias("text"))
     buckets = entries.groupBy("signature").agg(
         F.min("text").alias("first"), F.max("text").alias("last"), F.count("*").alias("size"))
-    shared = materialize(entries.join(buckets.where("first.doc_id < last.doc_id"), "signature"))
+    return materialize(entries.join(buckets.where("first.doc_id < last.doc_id"), "signature"))
+
+
+def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a < b, of texts that share a signature where an alignment could match it.
+
+    If it matches a run, the distance is at least the difference of the numbers
+    of words before it plus that of the numbers after it.  Of large buckets only
+    pairs with an end are given.
+    """
     small = shared.where(F.col("size") <= SMALL_BUCKET).select("signature", "text")
     pairs = small.join(small.withColumnRenamed("text", "other"), "signature").select("text", "other").union(
         shared.where(F.col("size") > SMALL_BUCKET).select("text", F.explode(F.array("first", "last")).alias("other"))
@@ -204,6 +225,44 @@ def _candidates(sketches: DataFrame, min_similarity: float) -> DataFrame:
         .select(F.col("text.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
+def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of large buckets whose texts are in different classes and whose words could be similar enough.
+
+    The distance of two texts is at least the number of words that only one of them has.
+    """
+    large = shared.where(F.col("size") > SMALL_BUCKET).select("signature", "size", "text.*") \
+        .join(classes.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = large.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    texts = large.join(mixed.select("signature"), "signature").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
+        .join(sketches.select("doc_id", "word_set").dropDuplicates(["doc_id"]), "doc_id") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    groups = texts.select("signature", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
+                          "own", "doc_id", "place", "words", "root", "word_set").groupBy("signature", "left", "right")
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, ids, place, words, root = (group.column(c).to_numpy() for c in ("own", "doc_id", "place", "words", "root"))
+        sets = np.frombuffer(b"".join(group.column("word_set").to_pylist()), np.uint64).reshape(len(ids), -1)
+        left, right = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("left", "right"))
+        found = [np.zeros((0, 2), np.int64)]
+        step = 1 + 2**17 // len(right) if len(right) else 1
+        for rows in (left[at:at + step, None] for at in range(0, len(left), step)):
+            limit = np.maximum(words[rows], words[right]) * (1 - min_similarity) + 1e-9
+            before = place[rows] - place[right]
+            near = np.abs(before) + np.abs(words[rows] - words[right] - before) <= limit
+            i, j = np.nonzero(near & (root[rows] != root[right]))
+            a, b, limit = rows[i, 0], right[j], limit[i, j]
+            for x, y in ((0, 1), (1, 0)):
+                pair = a, b
+                keep = np.bitwise_count(sets[pair[x]] & ~sets[pair[y]]).sum(axis=1) <= limit
+                a, b, limit = a[keep], b[keep], limit[keep]
+            found.append(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1))
+        return pa.Table.from_arrays(list(map(pa.array, np.unique(np.concatenate(found), axis=0).T)), schema=schema)
+
+    return groups.applyInArrow(compare, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -240,9 +299,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
     copies = materialize(copies)
     originals = known.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    pairs = materialize(_candidates(originals, min_similarity))
-    links = _verified(pairs, docs, min_similarity)
-    classes = connected_components(links.union(copies)).select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
+    shared = _shared(originals)
+    links = _verified(materialize(_candidates(shared, min_similarity)), docs, min_similarity)
+    classes = connected_components(links.union(copies))
+    rest = materialize(_unlinked_candidates(shared, classes, originals, min_similarity))
+    more = materialize(_verified(rest, docs, min_similarity))
+    if not more.isEmpty():
+        classes = connected_components(classes.union(more))
+    classes = classes.toDF("doc_id", "root")
     return sketches.select("doc_id").join(classes, "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("class_id"), F.col("root").isNull().alias("kept"))
 

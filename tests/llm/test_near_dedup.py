@@ -108,6 +108,18 @@ def test_near_copies_that_share_a_passage_with_unrelated_texts(spark):
     assert len(set(found.values())) >= 60 + 150
 
 
+def test_near_copies_that_share_only_runs_of_many_texts(spark):
+    """Texts made up for the test: every fifth word outside the common passage differs, so all equal runs lie in the passage."""
+    r = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    passage = r.choices(vocabulary, k=300)
+    texts = []
+    for _ in range(60):
+        own = r.choices(vocabulary, k=100)
+        texts += [" ".join(passage + own), " ".join(passage + [f"x{r.random()}" if i % 5 == 0 else w for i, w in enumerate(own)])]
+    assert classes_of(spark, texts) == {i: i - i % 2 for i in range(120)}
+
+
 def test_all_similar_pairs_are_found(spark):
     """Texts made up for the test: copies with 10, 15 and 20 % of their words replaced, against brute force."""
     r = random.Random(6)
