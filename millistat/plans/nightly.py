@@ -7,13 +7,13 @@ days and APIs they belong to, and for no others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millistat.functions.calendar import with_calendar
 from millistat.functions.grammar import PHRASE
 from millistat.operators.calls import parse_log_lines
-from millistat.operators.stats import COUNT, MEDIAN, histogram_stats, latency_histogram
+from millistat.operators.stats import latency_histogram
 from millistat.session import job_dir, materialize
 from millistat.sources.appended import add_counts, append
 from millistat.sources.tables import read_log_lines
@@ -27,12 +27,25 @@ def running_medians(counts: DataFrame, nights: DataFrame) -> DataFrame:
 
     ``counts(run, event_date, api_type, millis, n)`` says what arrived in each
     run, ``nights(night, event_date, api_type)`` which medians to compute; each
-    covers the runs up to its night.  A night repeats the counts of the nights
-    before it for its own days only, and a day's calls arrive in few nights.
+    covers the runs up to its night.  The counts of a day and API are sorted by
+    duration once, and each night reads its median from them, so they are not
+    repeated for every night.
     """
-    keys = ["night", *DAY]
-    seen = counts.join(nights, DAY).where(F.col("run") <= F.col("night"))
-    return histogram_stats(seen.groupBy(*keys, "millis").agg(F.sum("n").alias("n")), keys, [COUNT, MEDIAN])
+    seen = counts.groupBy(*DAY).agg(F.sort_array(F.collect_list(F.struct("millis", "run", "n"))).alias("seen"))
+    asked = nights.groupBy(*DAY).agg(F.collect_set("night").alias("nights"))
+
+    def known(x: Column) -> Column:
+        return F.when(x["run"] <= F.col("night"), x["n"]).otherwise(0)
+
+    def duration_at(place: Column) -> Column:
+        start = F.struct(place.alias("left"), F.lit(None).cast("bigint").alias("millis"))
+        return F.aggregate("seen", start, lambda s, x: F.when(s["left"] < 0, s).otherwise(
+            F.struct((s["left"] - known(x)).alias("left"), x["millis"].alias("millis"))))["millis"].cast("double")
+
+    calls = F.aggregate("seen", F.lit(0).cast("bigint"), lambda total, x: total + known(x))
+    middle = duration_at(F.expr("(calls - 1) div 2")) * 0.5 + duration_at(F.expr("calls div 2")) * 0.5
+    return seen.join(asked, DAY).select(*DAY, "seen", F.explode("nights").alias("night")).withColumn("calls", calls) \
+        .select("night", *DAY, "calls", middle.alias("median_ms"))
 
 
 def publish_nights(lines: DataFrame, folder: str) -> DataFrame:

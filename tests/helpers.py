@@ -65,3 +65,12 @@ def same_as_sql(df, con, sql):
     want = as_rows([dict(zip(names, r)) for r in cur.fetchall()], cols)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     assert got == want
+
+
+def plan_of(df) -> list[str]:
+    """The lines of the physical plan, each operator above its inputs."""
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def shuffles(lines) -> int:
+    return sum("Exchange hashpartitioning" in line for line in lines)

@@ -4,9 +4,9 @@ import os
 from pyspark.sql import functions as F
 
 from millistat.plans import sql
-from millistat.plans.nightly import nightly_report_runs, publish_nights
+from millistat.plans.nightly import nightly_report_runs, publish_nights, running_medians
 
-from helpers import duck, same_as_sql
+from helpers import duck, plan_of, same_as_sql, shuffles
 
 DAY, OLD = "2024-03-01 10:00:00", "2024-02-20"
 
@@ -57,3 +57,13 @@ def test_matches_the_whole_log_each_night(spark, scratch, sf001):
     got = nightly_report_runs(spark, sf001)
     same_as_sql(got, duck(sf001), sql.NIGHTLY_REPORT_RUNS_SQL)
     assert _report(nightly_report_runs(spark, sf001)) == _report(got)
+
+
+def test_counts_are_not_repeated_for_every_night_in_a_shuffle(spark):
+    counts = spark.createDataFrame([(1, dt.date(2024, 3, 1), "API 1", 5, 2), (2, dt.date(2024, 3, 1), "API 1", 8, 2)],
+                                   "run bigint, event_date date, api_type string, millis bigint, n bigint")
+    found = running_medians(counts, counts.select(F.col("run").alias("night"), "event_date", "api_type"))
+    assert sorted((r.night, r.calls, r.median_ms) for r in found.collect()) == [(1, 2, 5.0), (2, 4, 6.5)]
+    plan = plan_of(running_medians(counts, counts.select(F.col("run").alias("night"), "event_date", "api_type")))
+    nights = next(i for i, line in enumerate(plan) if "Generate explode(nights" in line)
+    assert shuffles(plan[:nights]) == 0 < shuffles(plan[nights:])
