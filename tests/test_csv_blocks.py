@@ -7,6 +7,8 @@ import pytest
 
 from millistat.sources.csv_blocks import read_large_log_files
 
+from helpers import plan_of, shuffles
+
 BLOCK_CONF = "spark.sql.files.maxPartitionBytes"
 
 
@@ -78,3 +80,12 @@ def test_unclosed_field_runs_to_the_end(spark, scratch, small_blocks):
         f.write('EventDate,EventComments\n2024-01-01,one\n2024-01-02,"two\n' + "2024-01-03,three\n" * 400)
     got = sorted(len(r.EventComments or "") for r in read_large_log_files(spark, scratch).collect())
     assert len(got) == 2 and got[0] == 3
+
+
+def test_text_is_shuffled_once(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as f:
+        f.write(made_file(3, ["EventDate", "EventComments"]))
+    plan = plan_of(read_large_log_files(spark, scratch))
+    text = next(i for i, line in enumerate(plan) if "Scan text" in line or "FileScan text" in line)
+    branch = [line for line in plan[:text] if "header_pos" in line]
+    assert sum("FileScan text" in line for line in plan) == 1 and shuffles(branch) == 1
