@@ -9,7 +9,7 @@ from millistat.operators.pivot import to_wide
 from millistat.operators.stats import latency_stats
 from millistat.plans.latency import daily_stats
 
-from helpers import calls_df, lines_df
+from helpers import calls_df, lines_df, plan_of, shuffles
 
 d = dt.date
 
@@ -164,3 +164,13 @@ def test_properties_on_real_table(spark, sf001):
         F.make_date("year", "month_num", F.lit(1)).alias("month_start"), "api_type", "median_ms")
     assert sorted(map(tuple, monthly.select("month_start", "api_type", "median_ms").collect())) == \
         sorted(map(tuple, yoy.collect()))
+
+
+def test_each_group_builds_its_median_once(spark):
+    """No shuffle between the parts of a median and the whole."""
+    calls = calls_df(spark, [("2024-01-01 00:00:00", "API 1", 5), ("2024-01-01 00:00:00", "API 1", 8)])
+    for stats in (latency_stats(calls, ["api_type"], ["median"]),):
+        plan = plan_of(stats)
+        whole, parts = (i for i, line in enumerate(plan) if "percentile(" in line)
+        assert shuffles(plan[whole:parts]) == 0 and shuffles(plan[parts:]) == 2
+        assert not any("hashpartitioning" in line and "grammar" in line for line in plan)
