@@ -7,6 +7,7 @@ from millistat.operators import catalogue, grids, series, topk
 from millistat.operators.calls import parse_log_lines
 from millistat.operators.pivot import to_wide
 from millistat.operators.stats import latency_stats
+from millistat.plans.insights import report_reconciliation
 from millistat.plans.latency import daily_stats
 
 from helpers import calls_df, lines_df, plan_of, shuffles
@@ -166,11 +167,21 @@ def test_properties_on_real_table(spark, sf001):
         sorted(map(tuple, yoy.collect()))
 
 
-def test_each_group_builds_its_median_once(spark):
+def test_each_group_builds_its_median_once(spark, scratch):
     """No shuffle between the parts of a median and the whole."""
     calls = calls_df(spark, [("2024-01-01 00:00:00", "API 1", 5), ("2024-01-01 00:00:00", "API 1", 8)])
-    for stats in (latency_stats(calls, ["api_type"], ["median"]),):
+    lines_df(spark, [("2024-01-01", "API 1 time taken millis = 5")]).withColumn("ingest_ts", F.lit("2024-01-01").cast("timestamp_ntz")) \
+        .write.parquet(f"{scratch}/latency_log.parquet")
+    for stats in (latency_stats(calls, ["api_type"], ["median"]), report_reconciliation(spark, scratch)):
         plan = plan_of(stats)
         whole, parts = (i for i, line in enumerate(plan) if "percentile(" in line)
         assert shuffles(plan[whole:parts]) == 0 and shuffles(plan[parts:]) == 2
         assert not any("hashpartitioning" in line and "grammar" in line for line in plan)
+
+
+def test_reconciliation_of_calls_that_one_grammar_finds(spark, scratch):
+    lines_df(spark, [("2024-01-01", "API 1 time taken millis = 5"), ("2024-01-01", "API 1 time taken millis=9"),
+                     ("2024-01-01", "API 2 done, millis = 7")]).withColumn("ingest_ts", F.lit("2024-01-01").cast("timestamp_ntz")) \
+        .write.parquet(f"{scratch}/latency_log.parquet")
+    assert sorted(tuple(r)[1:] for r in report_reconciliation(spark, scratch).collect()) == [
+        ("API 1", 2, 1, 7.0, 5.0), ("API 2", 0, 1, None, 7.0)]
