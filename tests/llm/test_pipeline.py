@@ -1,3 +1,5 @@
+import random
+
 import duckdb
 import pytest
 
@@ -31,3 +33,15 @@ def test_each_stage_keeps_what_it_should(spark, data_root, scratch, folder):
 def test_run_writes_every_stage(spark, data_root):
     out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(out.columns) and out.count() > 50
+
+
+def test_near_copies_that_quote_a_common_passage_are_dropped(spark, scratch):
+    """Texts made up for the test: outside the passage every fifth word of a copy differs from its original."""
+    r = random.Random(3)
+    passage, rows = [f"p{r.randrange(5000)}" for _ in range(300)], []
+    for i in range(0, 60, 2):
+        own = [f"w{r.randrange(5000)}" for _ in range(100)]
+        copy = [f"x{i}y{at}" if at % 5 == 0 else w for at, w in enumerate(own)]
+        rows += [(i, " ".join(passage + own)), (i + 1, " ".join(passage + copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(d.doc_id for d in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()) == list(range(0, 60, 2))
