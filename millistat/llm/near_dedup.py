@@ -46,8 +46,12 @@ SIGNATURES = 64
 SMALL_BUCKET = 16
 #: Texts of a larger bucket that are compared as one block.
 BLOCK = 4096
-#: Bits in the set of a text's words.
+#: Bits in the set of a text's words; sets of more than half as many words have more.
 WORD_BITS = 2048
+#: Pairs of texts that a task looks at together.
+PAIRS_AT_ONCE = 1 << 14
+#: Bits that tell which ids are wanted, in cells of 64.
+ID_BITS = 1 << 25
 MIN_SIMILARITY = 0.8
 #: Words of which an alignment keeps bit vectors as long as the text.
 DENSE_WORDS = 2000
@@ -63,20 +67,30 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(WORD_BYTES).split()
 
 
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A hash of every word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
+
+
+def numbered(codes: np.ndarray) -> np.ndarray:
+    """A hash of every code with its occurrence number."""
+    order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    place = np.arange(len(codes))
+    first = np.maximum.accumulate(np.where(np.r_[True, ordered[1:] != ordered[:-1]], place, 0))
+    number = np.empty(len(codes), np.uint64)
+    number[order] = place - first
+    return mixed(codes + number * FACTOR, 3)
+
+
 def run_hashes(words: list[bytes]) -> np.ndarray:
     """A hash of every run of five words (of all words, if fewer) with its occurrence number."""
-    codes = np.frombuffer(b"".join(xxhash.xxh3_64_digest(w) for w in words), ">u8").astype(np.uint64)
+    codes = word_codes(words)
     size = min(RUN_WORDS, len(codes))
     runs = codes[:len(codes) - size + 1].copy()
     for i in range(1, size):
         runs = runs * FACTOR + codes[i:len(codes) - size + 1 + i]
-    order = np.argsort(runs, kind="stable")
-    ordered = runs[order]
-    place = np.arange(len(runs))
-    first = np.maximum.accumulate(np.where(np.r_[True, ordered[1:] != ordered[:-1]], place, 0))
-    number = np.empty(len(runs), np.uint64)
-    number[order] = place - first
-    return mixed(runs + number * FACTOR, 3)
+    return numbered(runs)
 
 
 def signatures(words: list[bytes]) -> np.ndarray:
@@ -89,12 +103,29 @@ def signatures(words: list[bytes]) -> np.ndarray:
 
 
 def word_set(words: list[bytes]) -> bytes:
-    """The text's words as a set of hashes: one bit for each value that occurs."""
-    bits = np.zeros(WORD_BITS, bool)
-    bits[[xxhash.xxh3_64_intdigest(w) % WORD_BITS for w in set(words)]] = True
+    """The text's words with their occurrence numbers as a set of hashes: one bit for each value that occurs.
+
+    There are at least two bits for each word, so that the sets of long texts tell them apart too.
+    """
+    size = max(WORD_BITS, 1 << (2 * len(words)).bit_length())
+    bits = np.zeros(size, bool)
+    if words:
+        bits[numbered(word_codes(words)) % np.uint64(size)] = True
     return np.packbits(bits).tobytes()
 
 
+def folded(bits: bytes, size: int) -> np.ndarray:
+    """A set of hashes as one of ``size`` bytes, which divides its own."""
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, size), axis=0)
+
+
+def sets_within(a: bytes, b: bytes, limit: float) -> bool:
+    """Whether either set of words has at most ``limit`` bits that the other lacks."""
+    size = min(len(a), len(b))
+    a, b = (int.from_bytes(folded(bits, size).tobytes()) for bits in (a, b))
+    return max((a & ~b).bit_count(), (b & ~a).bit_count()) <= limit
+
+
 def bits_at(places: list[int], first: int, width: int) -> int:
     """A number with the bits of those ``places`` set that are among the ``width`` ones from ``first``."""
     bits = bytearray(width // 8 + 1)
@@ -197,10 +228,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _shared(sketches: DataFrame) -> DataFrame:
-    """``(signature, text, first, last, size)``: each text with a signature that others have, and its bucket's ends and size."""
+    """``(signature, text, first, last, size)``: each text with a signature that others have, and its bucket's ends and size.
+
+    Most signatures occur once, so they are shuffled a single time for both the buckets and the join.
+    """
     entries = sketches.select("doc_id", "words", F.arrays_zip("signatures", "places").alias("picked")) \
         .select("doc_id", "words", F.inline("picked").alias("signature", "place")) \
-        .select("signature", F.struct("doc_id", "place", "words").alias("text"))
+        .select("signature", F.struct("doc_id", "place", "words").alias("text")).repartition("signature")
     buckets = entries.groupBy("signature").agg(
         F.min("text").alias("first"), F.max("text").alias("last"), F.count("*").alias("size"))
     return materialize(entries.join(buckets.where("first.doc_id < last.doc_id"), "signature"))
@@ -228,7 +262,7 @@ def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
 def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of large buckets whose texts are in different classes and whose words could be similar enough.
 
-    The distance of two texts is at least the number of words that only one of them has.
+    The distance of two texts is at least the number of words that only one of them has, each occurrence counted.
     """
     large = shared.where(F.col("size") > SMALL_BUCKET).select("signature", "size", "text.*") \
         .join(classes.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -243,10 +277,11 @@ def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFr
 
     def compare(group: pa.Table) -> pa.Table:
         own, ids, place, words, root = (group.column(c).to_numpy() for c in ("own", "doc_id", "place", "words", "root"))
-        sets = np.frombuffer(b"".join(group.column("word_set").to_pylist()), np.uint64).reshape(len(ids), -1)
+        whole = group.column("word_set").to_pylist()
+        sets = np.stack([folded(bits, WORD_BITS // 8) for bits in whole]).view(np.uint64)
         left, right = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("left", "right"))
         found = [np.zeros((0, 2), np.int64)]
-        step = 1 + 2**17 // len(right) if len(right) else 1
+        step = 1 + PAIRS_AT_ONCE // len(right) if len(right) else 1
         for rows in (left[at:at + step, None] for at in range(0, len(left), step)):
             limit = np.maximum(words[rows], words[right]) * (1 - min_similarity) + 1e-9
             before = place[rows] - place[right]
@@ -257,12 +292,28 @@ def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFr
                 pair = a, b
                 keep = np.bitwise_count(sets[pair[x]] & ~sets[pair[y]]).sum(axis=1) <= limit
                 a, b, limit = a[keep], b[keep], limit[keep]
+            keep = [max(len(whole[x]), len(whole[y])) * 8 == WORD_BITS or sets_within(whole[x], whole[y], most)
+                    for x, y, most in zip(a.tolist(), b.tolist(), limit.tolist())]
+            a, b = a[np.array(keep, bool)], b[np.array(keep, bool)]
             found.append(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1))
         return pa.Table.from_arrays(list(map(pa.array, np.unique(np.concatenate(found), axis=0).T)), schema=schema)
 
     return groups.applyInArrow(compare, "a long, b long").distinct()
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    A bit for the hash of each id is sent to all tasks, at most ``ID_BITS``
+    however many there are, so that mostly texts that are needed get shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    cells = ids.select(F.shiftright(place, 6).alias("cell"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit")) \
+        .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
+    return docs.withColumn("place", place).withColumn("cell", F.shiftright("place", 6)).join(F.broadcast(cells), "cell") \
+        .where(F.getbit("bits", F.col("place") % 64) == 1).select(*docs.columns)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -271,8 +322,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataF
             keep = [similar(x, y, min_similarity) for x, y in zip(texts(part.column(2)), texts(part.column(3)))]
             yield record_batch(schema, *(part.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = materialize(docs.join(ids, "doc_id", "left_semi"))
+    needed = _with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).repartition("doc_id")
     left, right = (needed.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
 

@@ -120,6 +120,26 @@ def test_near_copies_that_share_only_runs_of_many_texts(spark):
     assert classes_of(spark, texts) == {i: i - i % 2 for i in range(120)}
 
 
+def test_long_texts_that_share_a_passage_are_told_apart_before_alignment(spark):
+    """Texts made up for the test: 2,500 words each, mostly common ones, with one passage in the same place."""
+    r = random.Random(7)
+    common, passage = [f"w{i}" for i in range(2000)], [f"p{i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(passage + r.choices(common, k=2300))) for i in range(40)], "doc_id long, text string")
+    sketches = near_dedup._sketches(docs)
+    none = spark.createDataFrame([], "a long, b long")
+    assert near_dedup._unlinked_candidates(near_dedup._shared(sketches), none, sketches, 0.8).count() == 0
+
+
+def test_word_sets_keep_all_pairs_within_the_distance():
+    r = random.Random(3)
+    for size in (1, 30, 1000, 1030, 5000):
+        for _ in range(20):
+            words = [b"w%d" % r.randrange(size) for _ in range(size)]
+            other = [b"x%d" % r.randrange(size) if r.random() < 0.1 else w for w in words] + words[:size // 20]
+            edits = sum(a != b for a, b in zip(words, other)) + size // 20
+            assert near_dedup.sets_within(near_dedup.word_set(words), near_dedup.word_set(other), edits)
+
+
 def test_all_similar_pairs_are_found(spark):
     """Texts made up for the test: copies with 10, 15 and 20 % of their words replaced, against brute force."""
     r = random.Random(6)
