@@ -46,8 +46,12 @@ SIGNATURES = 64
 SMALL_BUCKET = 16
 #: Texts of a larger bucket that are compared as one block.
 BLOCK = 4096
-#: Bits in the set of a text's words; sets of more than half as many words have more.
+#: Bits in the set of a text's words; sets of more than an eighth as many words have more.
 WORD_BITS = 2048
+#: Bits of a smaller set, which rules out most pairs of short texts.
+FEW_BITS = 256
+#: Bits of the largest sets that are compared for many pairs at once, and the number of pairs.
+MANY_BITS, MANY_PAIRS = 1 << 14, 1 << 11
 #: Pairs of texts that a task looks at together.
 PAIRS_AT_ONCE = 1 << 14
 #: Bits that tell which ids are wanted, in cells of 64.
@@ -105,9 +109,9 @@ def signatures(words: list[bytes]) -> np.ndarray:
 def word_set(words: list[bytes]) -> bytes:
     """The text's words with their occurrence numbers as a set of hashes: one bit for each value that occurs.
 
-    There are at least two bits for each word, so that the sets of long texts tell them apart too.
+    There are at least eight bits for each word, so that few words of one text are hidden by those of another.
     """
-    size = max(WORD_BITS, 1 << (2 * len(words)).bit_length())
+    size = max(WORD_BITS, 1 << (8 * len(words) - 1).bit_length())
     bits = np.zeros(size, bool)
     if words:
         bits[numbered(word_codes(words)) % np.uint64(size)] = True
@@ -126,6 +130,15 @@ def sets_within(a: bytes, b: bytes, limit: float) -> bool:
     return max((a & ~b).bit_count(), (b & ~a).bit_count()) <= limit
 
 
+def pairs_within(sets: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows of ``sets`` has at most ``limit`` bits in either that the other lacks."""
+    keep = np.zeros(len(a), bool)
+    for part in (slice(at, at + MANY_PAIRS) for at in range(0, len(a), MANY_PAIRS)):
+        x, y = sets[a[part]], sets[b[part]]
+        keep[part] = np.maximum(np.bitwise_count(x & ~y).sum(axis=1), np.bitwise_count(y & ~x).sum(axis=1)) <= limit[part]
+    return keep
+
+
 def bits_at(places: list[int], first: int, width: int) -> int:
     """A number with the bits of those ``places`` set that are among the ``width`` ones from ``first``."""
     bits = bytearray(width // 8 + 1)
@@ -195,13 +208,12 @@ def similar(a: str, b: str, min_similarity: float) -> bool:
     a, b = words_of(a), words_of(b)
     longest = max(len(a), len(b))
     limit = int(longest * (1 - min_similarity) + 1e-9)
-    if longest > DENSE_WORDS:
-        # Long texts: words that only one of them has already tell most others apart, and a narrow band finds close copies.
-        counts = Counter(a), Counter(b)
-        if max((counts[0] - counts[1]).total(), (counts[1] - counts[0]).total()) > limit:
-            return False
-        if within_distance(a, b, limit // 5):
-            return True
+    # Words that only one text has already tell most others apart.
+    counts = Counter(a), Counter(b)
+    if max((counts[0] - counts[1]).total(), (counts[1] - counts[0]).total()) > limit:
+        return False
+    if longest > DENSE_WORDS and within_distance(a, b, limit // 5):  # a narrow band finds close copies
+        return True
     return within_distance(a, b, limit)
 
 
@@ -278,7 +290,13 @@ def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFr
     def compare(group: pa.Table) -> pa.Table:
         own, ids, place, words, root = (group.column(c).to_numpy() for c in ("own", "doc_id", "place", "words", "root"))
         whole = group.column("word_set").to_pylist()
-        sets = np.stack([folded(bits, WORD_BITS // 8) for bits in whole]).view(np.uint64)
+        sizes = np.array([len(bits) * 8 for bits in whole])
+        levels = []
+        for size in (FEW_BITS, *np.unique(sizes[sizes <= MANY_BITS]).tolist()):
+            rows = np.flatnonzero(sizes >= size)
+            row = np.zeros(len(whole), np.int64)
+            row[rows] = np.arange(len(rows))
+            levels.append((size, row, np.stack([folded(whole[i], size // 8) for i in rows]).view(np.uint64)))
         left, right = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("left", "right"))
         found = [np.zeros((0, 2), np.int64)]
         step = 1 + PAIRS_AT_ONCE // len(right) if len(right) else 1
@@ -288,11 +306,13 @@ def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFr
             near = np.abs(before) + np.abs(words[rows] - words[right] - before) <= limit
             i, j = np.nonzero(near & (root[rows] != root[right]))
             a, b, limit = rows[i, 0], right[j], limit[i, j]
-            for x, y in ((0, 1), (1, 0)):
-                pair = a, b
-                keep = np.bitwise_count(sets[pair[x]] & ~sets[pair[y]]).sum(axis=1) <= limit
+            for size, row, sets in levels:
+                least = np.minimum(sizes[a], sizes[b])
+                keep = np.ones(len(a), bool)
+                at = np.flatnonzero(least >= size if size in (FEW_BITS, WORD_BITS) else least == size)
+                keep[at] = pairs_within(sets, row[a[at]], row[b[at]], limit[at])
                 a, b, limit = a[keep], b[keep], limit[keep]
-            keep = [max(len(whole[x]), len(whole[y])) * 8 == WORD_BITS or sets_within(whole[x], whole[y], most)
+            keep = [max(len(whole[x]), len(whole[y])) * 8 <= MANY_BITS or sets_within(whole[x], whole[y], most)
                     for x, y, most in zip(a.tolist(), b.tolist(), limit.tolist())]
             a, b = a[np.array(keep, bool)], b[np.array(keep, bool)]
             found.append(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1))

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from millistat.llm import near_dedup
+from millistat.llm import components, near_dedup
 from millistat.llm.components import connected_components
 from millistat.llm.near_dedup import drop_near_duplicates, near_duplicates, run_hashes, signatures, similar, within_distance, words_of
 
@@ -130,6 +130,17 @@ def test_long_texts_that_share_a_passage_are_told_apart_before_alignment(spark):
     assert near_dedup._unlinked_candidates(near_dedup._shared(sketches), none, sketches, 0.8).count() == 0
 
 
+def test_texts_just_beyond_the_distance_are_told_apart_before_alignment(spark):
+    """Texts made up for the test: 600 common words, and own ones that are a fifth more than the permitted distance."""
+    r = random.Random(7)
+    passage = [f"p{i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(passage + [f"x{r.randrange(10**9)}" for _ in range(190)])) for i in range(40)],
+                                 "doc_id long, text string")
+    sketches = near_dedup._sketches(docs)
+    none = spark.createDataFrame([], "a long, b long")
+    assert near_dedup._unlinked_candidates(near_dedup._shared(sketches), none, sketches, 0.8).count() == 0
+
+
 def test_word_sets_keep_all_pairs_within_the_distance():
     r = random.Random(3)
     for size in (1, 30, 1000, 1030, 5000):
@@ -178,3 +189,17 @@ def test_components_match_brute_force(spark, seed):
             root[a] = root[b] = min(root[a], root[b])
     got = {r.a: r.b for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {a: b for a, b in root.items() if a != b}
+
+
+def test_a_node_with_many_links_is_shuffled_as_few_rows(spark):
+    links = spark.range(1, 20_001, numPartitions=4).selectExpr("id a", "0L b")
+    links = links.union(links.selectExpr("a", "a - a % 100 b"))
+    assert components._joined_in_tasks(links).where("a = 0").count() <= 8
+    assert connected_components(links).selectExpr("max(b)", "count(a)").first() == (0, 20_000)
+
+
+def test_more_links_than_a_task_joins(spark, monkeypatch):
+    """A chain whose neighbours lie in different partitions."""
+    monkeypatch.setattr(components, "NODES_AT_ONCE", 0)
+    links = spark.range(60).selectExpr("id a", "id + 1 b").repartition(7)
+    assert sorted(map(tuple, connected_components(links).collect())) == [(i, 0) for i in range(1, 61)]
