daily_baseline_check: shuffle each day's durations twice instead of 28 times

Symptom: daily_baseline_check shuffled 699 MB to compare the calls of a 29 MB feed with the four weeks before them.
Evidence: Every duration of a day was repeated for each of the 28 following days and only then shuffled, 51 million rows or 581 MB in one stage.
Fix: Durations are shuffled to the one or two periods of 28 days that hold the following days, and repeated for these days within the tasks there. The number of partitions stays as set, as the rows multiply after the shuffle.
Effect: at 1 GB of input CPU 1841 -> 1220 s, shuffle 8.27 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 671 -> 478 MB; at 6 GB of input CPU 7767 -> 3834 s, shuffle 41.26 -> 8.89 GB, spill 15.03 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 110 -> 22 s, peak JVM execution memory of a task 1712 -> 1443 MB; with hot keys, at 1 GB of input CPU 1735 -> 1256 s, shuffle 7.78 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 940 -> 478 MB.

@@ -55,9 +55,12 @@ def _stat_expr(stat: str):
 
 
 def histogram_stats(hist: DataFrame, keys: Sequence[str],
-                    stats: Sequence[str] = DEFAULT_STATS) -> DataFrame:
-    """Statistics per grain key from a histogram at exactly that grain."""
-    return hist.repartition(*keys).groupBy(*keys).agg(*[_stat_expr(s) for s in stats])
+                    stats: Sequence[str] = DEFAULT_STATS, together: Sequence[str] | None = None) -> DataFrame:
+    """Statistics per grain key from a histogram at exactly that grain.
+
+    ``together`` names the keys by which ``hist`` is partitioned already, if not by all of them: it isn't shuffled then.
+    """
+    return hist.repartition(*(together or keys)).groupBy(*keys).agg(*[_stat_expr(s) for s in stats])
 
 
 def latency_stats(calls: DataFrame, keys: Sequence[str],

@@ -23,13 +23,24 @@ def baseline_check(calls: DataFrame, days: int = 28) -> DataFrame:
     """Each API's daily median against the median of all its calls of the ``days`` calendar days before.
 
     ``ratio`` above 1 means slower than usual.  Every day's durations are counted
-    once and handed on to the following days on which the API has calls.
+    once and shuffled to the one or two periods of ``days`` days that hold the
+    following days.  Only there are they handed on to each of those days on which
+    the API has calls.
     """
     hist = _daily_histogram(calls)
     own = materialize(histogram_stats(hist, DAY, [MEDIAN]))
-    later = F.sequence(F.date_add("event_date", 1), F.date_add("event_date", days))
-    before = hist.select("api_type", "millis", "n", F.explode(later).alias("event_date")).join(own.select(*DAY), DAY, "left_semi")
-    usual = histogram_stats(rollup_histogram(before, DAY), DAY, [COUNT, MEDIAN]).select(
+
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / days)
+
+    near, keys = ["api_type", "period"], [*DAY, "period"]
+    periods = F.sequence(period(F.date_add("event_date", 1)), period(F.date_add("event_date", days)))
+    earlier = hist.select("api_type", "millis", "n", F.col("event_date").alias("counted"), F.explode(periods).alias("period"))
+    asked = own.select(*DAY, period(F.col("event_date")).alias("period"))
+    # A fixed number of partitions isn't merged by adaptive execution, which doesn't see how many rows these become.
+    partitions = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = earlier.repartition(partitions, *near).join(asked, near).where(F.datediff("event_date", "counted").between(1, days))
+    usual = histogram_stats(rollup_histogram(before, keys), keys, [COUNT, MEDIAN], together=near).select(
         *DAY, F.col("calls").alias("usual_calls"), F.col("median_ms").alias("usual_ms"))
     return own.join(usual, DAY, "left").select(
         *DAY, "median_ms", F.coalesce("usual_calls", F.lit(0).cast("bigint")).alias("usual_calls"), "usual_ms",

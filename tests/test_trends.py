@@ -1,13 +1,15 @@
 """Trend jobs on small feeds whose results are worked out by hand or by a plain definition."""
 
+import datetime as dt
 import math
 import random
+import statistics
 
 import numpy as np
 
 from millistat.plans import trends
 
-from helpers import calls_df
+from helpers import calls_df, plan_of
 
 
 def test_baseline_reaches_back_four_weeks(spark):
@@ -20,6 +22,31 @@ def test_baseline_reaches_back_four_weeks(spark):
                    ("01-31", "API 2", 5.0, 1, 0.0, None)]
 
 
+def test_baseline_matches_its_definition(spark):
+    r = random.Random(7)
+    start = dt.date(1969, 11, 20)
+    rows = [(f"{start + dt.timedelta(days=r.choice([r.randrange(90), 30]))} 10:00:00", r.choice(["API 1", "API 2", "api 1", None]), r.randrange(9))
+            for _ in range(400)]
+    of_day = {}
+    for t, api, millis in rows:
+        of_day.setdefault((dt.date.fromisoformat(t[:10]), api), []).append(millis)
+    want = {}
+    for day, api in of_day:
+        usual = [m for back in range(1, 29) for m in of_day.get((day - dt.timedelta(days=back), api), [])] if api else []
+        want[day, api] = statistics.median(of_day[day, api]), len(usual), statistics.median(usual) if usual else None
+    got = trends.baseline_check(calls_df(spark, rows)).collect()
+    assert len(got) == len(want)
+    assert {(x.event_date, x.api_type): (x.median_ms, x.usual_calls, x.usual_ms) for x in got} == want
+
+
+def test_baseline_hands_durations_on_after_the_shuffle(spark):
+    lines = plan_of(trends.baseline_check(calls_df(spark, [("2024-01-01 10:00:00", "API 1", 100)])))
+    median = next(i for i, line in enumerate(lines) if "percentile" in line)
+    handed_on = next(i for i, line in enumerate(lines) if "Join" in line and i > median)
+    assert "datediff" in lines[handed_on]
+    assert not any("Exchange" in line for line in lines[median:handed_on])
+
+
 def test_level_shift(spark):
     medians = [10, 12, 10, 50, 55, 12, 60]
     rows = [(f"2024-01-{2 * i + 1:02d} 08:00:00", "API 1", m) for i, m in enumerate(medians)]
