saved_request_frame_medians: share finished medians between requests

Symptom: saved_request_frame_medians spilled to disk, 184 MB for 19 million calls (296 MB of parquet) on 3 executors of 2 cores.
Evidence: The durations of each day were repeated for every request that keeps the day, shuffled twice, and sorted in the last stage, where all of the spill was.
Fix: Days inside the ranges get their medians once for all requests with the same frame scheme, and requests meet these. Partitions grow in number with the schemes, so each task holds less. Requests that share an id still put all their calls together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 854 s, shuffle 3.44 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 573 -> 436 MB; at 6 GB of input CPU 6184 -> 2706 s, shuffle 27.48 -> 10.60 GB, spill 5.92 -> 1.68 GB, read 3.52 -> 3.52 GB, longest task 94 -> 19 s, peak JVM execution memory of a task 1948 -> 705 MB; with hot keys, at 1 GB of input CPU 727 -> 801 s, shuffle 3.22 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 539 -> 436 MB.

@@ -133,7 +133,8 @@ def _unit_of(ts: str, unit: str = "day") -> Column:
 
 def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
                 keys: Sequence[str] = (), match: Sequence[str] = (),
-                carry: Sequence[str] = (), dedup_by: str | None = None, unit: str = "day") -> DataFrame:
+                carry: Sequence[str] = (), dedup_by: str | None = None, unit: str = "day",
+                finish: Measure | None = None) -> DataFrame:
     """Measures per (request, day, API, keys) over the calls each request keeps.
 
     ``calls`` has ``event_ts``, ``api_type``, ``millis`` and the ``keys`` and
@@ -152,6 +153,11 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     whole feed is de-duplicated once, for the pre-aggregate; the boundary
     days are first cut from the raw rows (copies share their day) and only
     that small remainder is de-duplicated again.
+
+    ``finish(measures, group_columns)`` turns the measures of each group into its
+    final rows, such as a histogram into medians; the ``keys`` are not part of the
+    group.  For inside days that is done once for all requests that are equal in
+    ``carry``, and not at all for days and APIs that no request keeps.
     """
     calls = calls.withColumn("event_date", _unit_of("event_ts", unit))
     req_k = _keyed(requests, [*match, *carry])
@@ -174,15 +180,26 @@ def per_request(calls: DataFrame, requests: DataFrame, measure: Measure,
     # Up to a row per request and month of the data's span, so its own size is checked.
     req_m = broadcast_if_small(req_k.withColumn(
         "_month", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))))
-    interior = (
-        pre.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
-        .withColumn("_month", F.trunc("event_date", "month"))
-        .join(req_m, ["k", "_month", *match])
-        .where(is_selected(F.col("api_type"), exclude=F.col("exclude_apis")) & inside)
-        .select(*out_cols, *measure_cols)
-    )
+
+    def kept(days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("k", F.explode(_row_keys(F.col("api_type"))))
+            .withColumn("_month", F.trunc("event_date", "month"))
+            .join(req_m, ["k", "_month", *match])
+            .where(is_selected(F.col("api_type"), exclude=F.col("exclude_apis")) & inside)
+        )
+
     boundary = measure(_edge_calls(calls, req_k, match, dedup_by, unit), out_cols).select(*out_cols, *measure_cols)
-    return interior.unionByName(boundary)
+    if not finish:
+        return kept(pre).select(*out_cols, *measure_cols).unionByName(boundary)
+    day = ["event_date", "api_type", *match]
+    # Each row can become one for every value of ``carry``, so there are as many more partitions, which hold less each.
+    # Their number is fixed, as adaptive execution would merge them by their size before that.
+    partitions = int(pre.sparkSession.conf.get("spark.sql.shuffle.partitions")) * max(1, requests.select(*carry).distinct().count())
+    asked = kept(pre.select(*day).distinct().repartition(partitions, *day)).select("request_id", *day, *carry)
+    shared = pre.repartition(partitions, *day).join(asked.select(*day, *carry).distinct(), day)
+    interior = asked.join(finish(shared, [*day, *carry]), [*day, *carry])
+    return interior.unionByName(finish(boundary, ["request_id", *day, *carry]))
 
 
 def _inside(requests: DataFrame, first: Column, last: Column) -> DataFrame:
