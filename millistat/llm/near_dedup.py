@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millistat.llm.batches import record_batch, text_slices, texts
@@ -46,6 +46,8 @@ SIGNATURES = 64
 SMALL_BUCKET = 16
 #: Texts of a larger bucket that are compared as one block.
 BLOCK = 4096
+#: Stands for the distance to the next smaller signature where there is none.
+NO_GAP = (1 << 31) - 1
 #: Bits in the set of a text's words; sets of more than an eighth as many words have more.
 WORD_BITS = 2048
 #: Bits of a smaller set, which rules out most pairs of short texts.
@@ -271,24 +273,42 @@ def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
         .select(F.col("text.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
-def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of large buckets whose texts are in different classes and whose words could be similar enough.
+def _meetings(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(signature, size, doc_id, place, words, root, previous, gap)``: the texts of large buckets that need comparing.
 
-    The distance of two texts is at least the number of words that only one of them has, each occurrence counted.
+    Texts that quote one passage share many signatures.  ``previous`` is the text's next smaller signature in a large
+    bucket, and ``gap`` how far away it is.  Two texts that are equal in both meet in that bucket in the same way, so
+    they are left to it.  Buckets in which this holds for all texts are left out.
     """
     large = shared.where(F.col("size") > SMALL_BUCKET).select("signature", "size", "text.*") \
         .join(classes.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = large.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    smaller = Window.partitionBy("doc_id", "words").orderBy("signature")
+    found = materialize(large.join(mixed.select("signature"), "signature").select(
+        "signature", "size", "doc_id", "place", "words", "root", F.coalesce(F.lag("signature").over(smaller), F.lit(0)).alias("previous"),
+        F.coalesce(F.col("place") - F.lag("place").over(smaller), F.lit(NO_GAP)).alias("gap")))
+    before = F.struct("previous", "gap")
+    fresh = found.groupBy("signature").agg(F.min(before).alias("low"), F.max(before).alias("high"), F.max("gap").alias("most")) \
+        .where((F.col("low") < F.col("high")) | (F.col("most") == NO_GAP))
+    return found.join(fresh.select("signature"), "signature")
+
+
+def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of large buckets whose texts are in different classes and whose words could be similar enough.
+
+    The distance of two texts is at least the number of words that only one of them has, each occurrence counted.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    texts = large.join(mixed.select("signature"), "signature").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
+    texts = _meetings(shared, classes).withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")) \
         .join(sketches.select("doc_id", "word_set").dropDuplicates(["doc_id"]), "doc_id") \
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     groups = texts.select("signature", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                          "own", "doc_id", "place", "words", "root", "word_set").groupBy("signature", "left", "right")
+                          "own", "doc_id", "place", "words", "root", "previous", "gap", "word_set").groupBy("signature", "left", "right")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(group: pa.Table) -> pa.Table:
-        own, ids, place, words, root = (group.column(c).to_numpy() for c in ("own", "doc_id", "place", "words", "root"))
+        own, ids, place, words, root, previous, gap = (
+            group.column(c).to_numpy() for c in ("own", "doc_id", "place", "words", "root", "previous", "gap"))
         whole = group.column("word_set").to_pylist()
         sizes = np.array([len(bits) * 8 for bits in whole])
         levels = []
@@ -304,7 +324,8 @@ def _unlinked_candidates(shared: DataFrame, classes: DataFrame, sketches: DataFr
             limit = np.maximum(words[rows], words[right]) * (1 - min_similarity) + 1e-9
             before = place[rows] - place[right]
             near = np.abs(before) + np.abs(words[rows] - words[right] - before) <= limit
-            i, j = np.nonzero(near & (root[rows] != root[right]))
+            met = (previous[rows] == previous[right]) & (gap[rows] == gap[right]) & (gap[rows] != NO_GAP)
+            i, j = np.nonzero(near & ~met & (root[rows] != root[right]))
             a, b, limit = rows[i, 0], right[j], limit[i, j]
             for size, row, sets in levels:
                 least = np.minimum(sizes[a], sizes[b])

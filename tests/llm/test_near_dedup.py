@@ -141,6 +141,33 @@ def test_texts_just_beyond_the_distance_are_told_apart_before_alignment(spark):
     assert near_dedup._unlinked_candidates(near_dedup._shared(sketches), none, sketches, 0.8).count() == 0
 
 
+def test_texts_that_quote_one_passage_meet_in_few_buckets(spark):
+    """Texts made up for the test: most quote one passage, some of them another one before it or a word inside it."""
+    r = random.Random(6)
+    passage, other = ([f"{c}{i}" for i in range(150)] for c in "po")
+    rows = []
+    for i in range(60):
+        own = [f"t{i}x{j}" for j in range(r.randrange(5, 40))]
+        quoted = passage[:75] + ["more"] * (i % 5 == 0) + passage[75:]
+        rows.append((i, " ".join(own + other * (i % 3 == 0) + quoted)))
+    sketches = near_dedup._sketches(spark.createDataFrame(rows + rows[:3], "doc_id long, text string"))
+    shared = near_dedup._shared(sketches)
+    none = spark.createDataFrame([], "a long, b long")
+
+    def pairs(texts, key=lambda t: t):
+        buckets = defaultdict(list)
+        for t in texts:
+            buckets[t.signature].append(t)
+        return [(x.doc_id, y.doc_id, x.place - y.place) for bucket in buckets.values() for x in bucket for y in bucket
+                if x.doc_id < y.doc_id and key(x) != key(y)]
+
+    every = pairs(shared.where(f"size > {near_dedup.SMALL_BUCKET}").select("signature", "text.*").collect())
+    met = pairs(near_dedup._meetings(shared, none).collect(),
+                lambda t: (t.previous, t.gap) if t.gap != near_dedup.NO_GAP else t.doc_id)
+    assert set(met) == set(every)
+    assert len(met) < len(every) / 2
+
+
 def test_word_sets_keep_all_pairs_within_the_distance():
     r = random.Random(3)
     for size in (1, 30, 1000, 1030, 5000):
